@@ -19,7 +19,14 @@ from pitlane.functions.durations import (
     pit_duration_seconds as _pit_duration_seconds,
     whole_number,
 )
-from pitlane.operators.stints import stint_groups, stop_counts_per_driver
+from pitlane.operators.ingest import LAP_INGEST_SQL, PIT_INGEST_SQL
+from pitlane.operators.stints import (
+    STINT_SUMMARY_CORRECTED_SQL,
+    half_up_mean_sql,
+    lap_millis_sql,
+    stint_groups,
+    stop_counts_per_driver,
+)
 
 
 def _ms(strict: bool = True):
@@ -238,9 +245,8 @@ def tyre_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
         *key, "Compound", F.col("LapNumber").try_cast("bigint").alias("x"), t.alias("y")
     ).where(F.col("y").isNotNull() & F.col("x").isNotNull())
     stint = Window.partitionBy(*key)
-    inner = timed.where(
-        (F.col("x") > F.min("x").over(stint)) & (F.col("x") < F.max("x").over(stint))
-    )
+    bounded = timed.select("*", F.min("x").over(stint).alias("lo"), F.max("x").over(stint).alias("hi"))
+    inner = bounded.where((F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi")))
     dec = "decimal(38,0)"
     x, y = F.col("x").cast(dec), F.col("y").cast(dec)
     per_compound = inner.groupBy(*key, "Compound").agg(
@@ -298,3 +304,154 @@ def distinct_drivers_approx(lap_feed: DataFrame, roster: DataFrame, rsd: float =
         F.col("n_cars").cast("bigint").alias("n_cars"),
         F.coalesce(F.col("n_drivers"), F.lit(0)).cast("bigint").alias("n_drivers"),
     )
+
+
+# --- reference SQL ----------------------------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) over the feed tables, for testing the plans above.
+
+_LAPS = f"({LAP_INGEST_SQL})"
+_STOPS = f"({PIT_INGEST_SQL})"
+
+
+def whole_number_sql(text: str) -> str:
+    d = f"TRY_CAST({text} AS DOUBLE)"
+    return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END)"
+
+
+def pit_seconds_sql(text: str) -> str:
+    sec, mins = r"^([0-9]+)\.([0-9]{3})$", r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+
+    def g(p, i):
+        return f"TRY_CAST(regexp_extract({text}, '{p}', {i}) AS BIGINT)"
+
+    return (
+        f"(CAST(CASE WHEN regexp_matches({text}, '{sec}') THEN {g(sec, 1)} * 1000 + {g(sec, 2)} "
+        f"WHEN regexp_matches({text}, '{mins}') THEN {g(mins, 1)} * 60000 + {g(mins, 2)} * 1000 + {g(mins, 3)} END"
+        f" AS DOUBLE) / 1000)"
+    )
+
+
+def clock_seconds_sql(text: str) -> str:
+    p = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    parts = " + ".join(
+        f"TRY_CAST(regexp_extract({text}, '{p}', {i}) AS INTEGER) * {s}" for i, s in ((1, 3600), (2, 60), (3, 1))
+    )
+    return f"(CASE WHEN regexp_matches({text}, '{p}') THEN {parts} END)"
+
+
+LAP_TIME_SECONDS_SQL = f"""
+SELECT year, race_round, session, DriverNumber, LapNumber, LapTime,
+       CAST({lap_millis_sql("LapTime", True)} AS DOUBLE) / 1000 AS lapTimeInSeconds
+FROM lap_feed
+"""
+
+LAP_TIME_SECONDS_LENIENT_SQL = f"""
+SELECT year, race_round, session, DriverNumber, LapNumber, LapTime,
+       CAST({lap_millis_sql("LapTime", False)} AS DOUBLE) / 1000 AS lapTimeInSeconds
+FROM lap_feed
+"""
+
+STOP_COUNTS_SQL = f"""
+SELECT year, circuit, driverId, count(*) AS n_stops, max({whole_number_sql("stop")}) AS max_stop,
+       min({whole_number_sql("lap")}) AS first_lap, max({whole_number_sql("lap")}) AS last_lap
+FROM {_STOPS} GROUP BY year, circuit, driverId
+"""
+
+PIT_DURATION_SECONDS_SQL = f"""
+SELECT year, circuit, driverId, {whole_number_sql("lap")} AS lap, {whole_number_sql("stop")} AS stop,
+       {pit_seconds_sql("duration")} AS duration_s, {clock_seconds_sql("time")} AS stop_time_s
+FROM {_STOPS}
+"""
+
+COMPOUND_PACE_BY_RACE_SQL = f"""
+WITH t AS (SELECT *, {lap_millis_sql("LapTime", True)} AS ms FROM {_LAPS})
+SELECT year, circuit, Compound, {half_up_mean_sql("sum(ms)", "count(ms)")} AS avg_lap_s,
+       count(ms) AS n_timed, count(*) AS n_laps, count(DISTINCT driverId) AS n_drivers
+FROM t GROUP BY year, circuit, Compound
+"""
+
+TEAM_RACE_PACE_SQL = f"""
+WITH t AS (SELECT *, {lap_millis_sql("LapTime", True)} AS ms FROM {_LAPS}),
+k AS (SELECT year, circuit, driverId, count(*) AS k FROM {_STOPS} GROUP BY year, circuit, driverId),
+d AS (SELECT year, circuit, team, driverId, sum(ms) AS s, count(ms) AS n FROM t GROUP BY year, circuit, team, driverId)
+SELECT d.year, d.circuit, d.team, {half_up_mean_sql("sum(d.s)", "sum(d.n)")} AS avg_lap_s,
+       CAST(count(*) AS BIGINT) AS n_drivers, CAST(coalesce(sum(k.k), 0) AS BIGINT) AS n_stops
+FROM d LEFT JOIN k ON k.year = d.year AND k.circuit = d.circuit AND k.driverId = d.driverId
+GROUP BY d.year, d.circuit, d.team
+"""
+
+DRIVER_SEASON_SUMMARY_SQL = f"""
+SELECT year, driver, count(DISTINCT circuit) AS races, count(*) AS stints, CAST(sum(NoOfLaps) AS BIGINT) AS laps,
+       CASE WHEN count(avgLapTime) > 0 THEN
+         CAST(sum(CAST(round(avgLapTime * 1000) AS BIGINT)) AS DOUBLE) / (CAST(count(avgLapTime) AS DOUBLE) * 1000.0)
+       END AS mean_stint_pace,
+       list_sort(list_distinct(list(team))) AS teams
+FROM ({STINT_SUMMARY_CORRECTED_SQL}) GROUP BY year, driver
+"""
+
+STINT_PACE_RANK_SQL = f"""
+WITH s AS (SELECT * FROM ({STINT_SUMMARY_CORRECTED_SQL}) WHERE avgLapTime IS NOT NULL AND Compound IS NOT NULL)
+SELECT year, circuit, Compound, team, driver, Stint, avgLapTime,
+       CAST(rank() OVER (PARTITION BY year, circuit, Compound ORDER BY avgLapTime) AS INTEGER) AS pace_rank,
+       CAST(count(*) OVER (PARTITION BY year, circuit, Compound) AS INTEGER) AS n_in_group,
+       CAST(CAST(round(avgLapTime * 1000) AS BIGINT)
+            - min(CAST(round(avgLapTime * 1000) AS BIGINT)) OVER (PARTITION BY year, circuit, Compound) AS DOUBLE)
+         / 1000 AS gap_s
+FROM s
+"""
+
+FASTEST_STINT_PER_RACE_SQL = f"""
+WITH t AS (SELECT *, {lap_millis_sql("LapTime", False)} AS ms FROM {_LAPS}),
+g AS (SELECT year, circuit, team, driverId AS driver, CAST(Stint AS INTEGER) AS Stint, Compound,
+             {half_up_mean_sql("sum(ms)", "count(ms)")} AS avgLapTime, count(LapNumber) AS NoOfLaps,
+             count(ms) AS n_timed
+      FROM t WHERE Stint IS NOT NULL GROUP BY year, circuit, team, driverId, Stint, Compound),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, circuit
+                 ORDER BY avgLapTime, team, driver, Stint, Compound NULLS FIRST) AS rn
+      FROM g WHERE n_timed >= 5 AND avgLapTime IS NOT NULL)
+SELECT year, circuit, team, driver, Stint, Compound, avgLapTime, NoOfLaps FROM r WHERE rn = 1
+"""
+
+STINT_LAP_RANGES_SQL = f"""
+WITH t AS (SELECT *, {lap_millis_sql("LapTime", True)} AS ms FROM {_LAPS}
+           WHERE Stint IS NOT NULL AND LapNumber IS NOT NULL)
+SELECT year, circuit, driverId, CAST(Stint AS INTEGER) AS Stint, min(team) AS team,
+       CAST(min(LapNumber) AS INTEGER) AS first_lap, CAST(max(LapNumber) AS INTEGER) AS last_lap,
+       count(*) AS n_laps, count(ms) AS n_timed,
+       list_sort(list_distinct(list(Compound) FILTER (WHERE Compound IS NOT NULL))) AS compounds
+FROM t GROUP BY year, circuit, driverId, Stint
+"""
+
+TYRE_DEGRADATION_SQL = f"""
+WITH t AS (SELECT year, circuit, driverId, Stint, Compound, CAST(LapNumber AS HUGEINT) AS x,
+                  CAST({lap_millis_sql("LapTime", True)} AS HUGEINT) AS y
+           FROM {_LAPS} WHERE Stint IS NOT NULL AND LapNumber IS NOT NULL),
+u AS (SELECT *, min(x) OVER w AS lo, max(x) OVER w AS hi FROM t WHERE y IS NOT NULL
+      WINDOW w AS (PARTITION BY year, circuit, driverId, Stint)),
+v AS (SELECT * FROM u WHERE x > lo AND x < hi),
+c AS (SELECT year, circuit, driverId, Stint, Compound, count(*) AS n FROM v WHERE Compound IS NOT NULL
+      GROUP BY year, circuit, driverId, Stint, Compound),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY year, circuit, driverId, Stint
+                                                    ORDER BY n DESC, Compound) AS rn FROM c) WHERE rn = 1),
+f AS (SELECT year, circuit, driverId, Stint, CAST(count(*) AS HUGEINT) AS n, sum(x) AS sx, sum(y) AS sy,
+             sum(x * x) AS sxx, sum(x * y) AS sxy
+      FROM v GROUP BY year, circuit, driverId, Stint HAVING count(*) >= 3)
+SELECT f.year, f.circuit, f.driverId, CAST(f.Stint AS INTEGER) AS Stint, best.Compound, CAST(f.n AS BIGINT) AS n,
+       CASE WHEN f.n * f.sxx - f.sx * f.sx <> 0 THEN
+         CAST(f.n * f.sxy - f.sx * f.sy AS DOUBLE) / (CAST(f.n * f.sxx - f.sx * f.sx AS DOUBLE) * 1000.0) END AS slope_s,
+       CASE WHEN f.n * f.sxx - f.sx * f.sx <> 0 THEN
+         CAST(f.sy * f.sxx - f.sx * f.sxy AS DOUBLE) / (CAST(f.n * f.sxx - f.sx * f.sx AS DOUBLE) * 1000.0) END AS intercept_s
+FROM f LEFT JOIN best ON best.year = f.year AND best.circuit = f.circuit AND best.driverId = f.driverId
+                      AND best.Stint = f.Stint
+"""
+
+DISTINCT_DRIVERS_EXACT_SQL = """
+WITH cars AS (SELECT year, race_round, DriverNumber, count(*) AS n FROM lap_feed GROUP BY year, race_round, DriverNumber),
+per_year AS (SELECT year, sum(n) AS n_rows, count(*) AS n_cars FROM cars GROUP BY year),
+drivers AS (SELECT r.year, count(DISTINCT r.driverId) AS n_drivers FROM race_roster r
+            JOIN cars c ON c.year = r.year AND c.race_round = r.race_round AND c.DriverNumber = r.DriverNumber
+            GROUP BY r.year)
+SELECT p.year, CAST(p.n_rows AS BIGINT) AS n_rows, CAST(p.n_cars AS BIGINT) AS n_cars,
+       CAST(coalesce(d.n_drivers, 0) AS BIGINT) AS n_drivers
+FROM per_year p LEFT JOIN drivers d ON d.year = p.year
+"""

@@ -108,7 +108,7 @@ def race_session_filter(lap_feed: DataFrame) -> DataFrame:
 
 
 def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
-    """One row per lap: the latest delivery (then greatest LapTime, NULL lowest).
+    """One row per lap: the latest delivery (then greatest LapTime, Stint, Compound; NULL lowest).
 
     Rows without a lap number cannot be matched to a lap, so each distinct one is kept; exact copies
     count once everywhere. A single aggregation does both: rows without a lap number are grouped by
@@ -117,7 +117,8 @@ def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFr
     """
     everything = [c for c in feed.columns if c not in key]
     orphan = F.when(F.col("LapNumber").isNull(), F.struct(*everything)).alias("_row")
-    ranked = ["ingested_at", "LapTime"] + [c for c in everything if c not in ("ingested_at", "LapTime")]
+    first = ["ingested_at", "LapTime", "Stint", "Compound"]
+    ranked = first + [c for c in everything if c not in first]
     picked = (
         feed.groupBy(*key, orphan)
         .agg(F.max(F.struct(*ranked)).alias("_v"))
@@ -290,7 +291,8 @@ LAP_INGEST_WITH_ROUND_SQL = f"""
 WITH race AS (SELECT DISTINCT * FROM lap_feed WHERE session = 'Race'),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY year, race_round, DriverNumber, LapNumber
-                               ORDER BY ingested_at DESC, LapTime DESC NULLS LAST) AS rn
+                               ORDER BY ingested_at DESC, LapTime DESC NULLS LAST, Stint DESC NULLS LAST,
+                                        Compound DESC NULLS LAST) AS rn
   FROM race WHERE LapNumber IS NOT NULL
 ),
 cur AS (
@@ -348,7 +350,8 @@ LAP_FEED_CURRENT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM lap_feed),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY year, race_round, session, DriverNumber, LapNumber
-                               ORDER BY ingested_at DESC, LapTime DESC NULLS LAST) AS rn
+                               ORDER BY ingested_at DESC, LapTime DESC NULLS LAST, Stint DESC NULLS LAST,
+                                        Compound DESC NULLS LAST) AS rn
   FROM d WHERE LapNumber IS NOT NULL
 )
 SELECT year, race_round, session, DriverNumber, LapNumber, LapTime, Stint, Compound, ingested_at FROM numbered WHERE rn = 1
