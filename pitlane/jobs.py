@@ -13,7 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.functions import paths
 from pitlane.operators import analysis, ingest, quality, stints
+from pitlane.plans import publish, refresh
+from pitlane.session import scratch_root
+from pitlane.sources import lake, sinks
 from pitlane.sources.tables import Feeds
 
 # --- feeds and labels ---------------------------------------------------------------------------
@@ -209,3 +213,91 @@ def lap_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pit_payload_validation(Feeds(spark, data_dir).pit_payloads)
+
+
+# --- lake files, sinks and publishing -----------------------------------------------------------
+
+
+def format_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reader each landed file goes to."""
+    p = F.col("path")
+    return Feeds(spark, data_dir).landed_files.select(
+        "path",
+        paths.dataset_of(p).alias("dataset"),
+        paths.format_of(p).alias("format"),
+        paths.reader_of(p).alias("reader"),
+    )
+
+
+def path_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season, circuit, team and driver of each landed file, from its path."""
+    return Feeds(spark, data_dir).landed_files.select("path", *paths.path_dimensions(F.col("path")))
+
+
+def path_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw lap or pit file with its formatted counterpart and, for laps, its race's pit file."""
+    files = Feeds(spark, data_dir).landed_files.select("path")
+    p = F.col("path")
+    data = files.where(paths.is_lap_file(p) | paths.is_pit_file(p)).select(
+        "path",
+        paths.formatted_target(p).alias("target"),
+        F.when(paths.is_lap_file(p), paths.race_pit_file(p)).alias("pit_source"),
+    )
+    known = files.select(F.col("path").alias("pit_source"), F.lit(True).alias("_found")).distinct()
+    return data.join(known, "pit_source", "left").select(
+        "path",
+        "target",
+        "pit_source",
+        F.when(F.col("pit_source").isNotNull(), F.coalesce(F.col("_found"), F.lit(False))).alias("pit_exists"),
+    )
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race laps written as raw CSV per driver and race in a fresh lake, read back from the files."""
+    root = scratch_root(spark, "csv_sink")
+    sinks.write_lap_csv(lap_ingest(spark, data_dir), root)
+    rows = lake.read_lap_csv(spark, root)
+    return lake.lap_rows_with_dimensions(rows).select(
+        "year", "circuit", "team", "driverId", "LapNumber", "Stint", "Compound", "LapTime"
+    )
+
+
+def columnar_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's latest stops written as one column-oriented JSON file; rows read back per file."""
+    f = Feeds(spark, data_dir)
+    root = scratch_root(spark, "columnar_json_sink")
+    sinks.write_pit_json(ingest.labelled_stops(f.pit_payloads, f.calendar), root)
+    back = lake.pit_rows_with_dimensions(lake.read_pit_json(spark, root))
+    return back.groupBy("year", "circuit").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def index_mapping_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.index_mapping_cast(stint_summary(spark, data_dir))
+
+
+def index_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stint table as documents of the stint index, written as JSON lines to a fresh folder."""
+    root = scratch_root(spark, "index_sink")
+    return sinks.write_index_documents(
+        stint_summary(spark, data_dir), publish.STINT_INDEX, stints.STINT_KEY, f"{root}/documents"
+    )
+
+
+def publish_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_root(spark, "publish_stints")
+    return publish.publish_stints(stint_summary(spark, data_dir), f"{root}/documents")
+
+
+def stint_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This run's stint rows appended to a (new, empty) usage table."""
+    root = scratch_root(spark, "stint_append")
+    return refresh.stint_append(spark, stint_summary(spark, data_dir), refresh.usage_stints_path(root))
+
+
+def lake_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None, first_year: int = 2022) -> DataFrame:
+    """Full refresh of all completed seasons into a fresh lake; returns the usage stint table."""
+    f = Feeds(spark, data_dir)
+    root = scratch_root(spark, "lake_refresh")
+    return refresh.lake_refresh(
+        spark, f.lap_feed, f.pit_payloads, f.roster, f.calendar, root, as_of or _dt.date.today(), first_year
+    )
