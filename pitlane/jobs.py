@@ -301,3 +301,75 @@ def lake_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date | None = No
     return refresh.lake_refresh(
         spark, f.lap_feed, f.pit_payloads, f.roster, f.calendar, root, as_of or _dt.date.today(), first_year
     )
+
+
+# --- reference SQL ----------------------------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) over the feed tables, for testing the jobs above.
+
+SEASON_CALENDAR_SQL = """
+SELECT DISTINCT year, race_round, circuitId AS circuit, race_date
+FROM race_calendar
+WHERE race_round IS NOT NULL AND year >= 2022 AND year < year(current_date)
+"""
+
+DRIVER_STINTS_SQL = f"SELECT * FROM ({stints.STINT_SUMMARY_SQL}) WHERE driver = 'hollwenmarq_x'"
+
+INDEX_MAPPING_CAST_SQL = f"""
+SELECT TRY_CAST(avgLapTime AS FLOAT) AS avgLapTime, TRY_CAST(Stint AS INTEGER) AS Stint, driver,
+       TRY_CAST(NoOfLaps AS INTEGER) AS NoOfLaps, Compound, team, TRY_CAST(year AS INTEGER) AS year, circuit
+FROM ({stints.STINT_SUMMARY_SQL})
+"""
+
+COLUMNAR_JSON_SINK_SQL = f"""
+SELECT year, circuit, count(*) AS n_rows FROM ({ingest.PIT_INGEST_SQL}) GROUP BY year, circuit
+"""
+
+CSV_SINK_SQL = ingest.LAP_INGEST_SQL
+
+LAKE_REFRESH_SQL = f"SELECT * FROM ({stints.STINT_SUMMARY_SQL}) WHERE year >= 2022 AND year < year(current_date)"
+
+FORMAT_DISPATCH_SQL = """
+WITH f AS (SELECT path, split_part(path, '/', 2) AS seg2,
+                  CASE WHEN suffix(path, '.csv') THEN 'csv' WHEN suffix(path, '.json') THEN 'json' ELSE 'other' END AS format
+           FROM landed_files)
+SELECT path, CASE WHEN seg2 IN ('lapData', 'pitData') THEN seg2 END AS dataset, format,
+       CASE WHEN seg2 = 'lapData' AND format = 'csv' THEN 'laps'
+            WHEN seg2 = 'pitData' AND format = 'json' THEN 'pits' ELSE 'skip' END AS reader
+FROM f
+"""
+
+_SEGMENTS_SQL = """
+SELECT path, len(string_split(path, '/')) AS n,
+       split_part(path, '/', 1) AS s1, split_part(path, '/', 2) AS s2, split_part(path, '/', 3) AS s3,
+       split_part(path, '/', 4) AS s4, split_part(path, '/', 5) AS s5, split_part(path, '/', 6) AS s6,
+       split_part(path, '/', 7) AS s7
+FROM landed_files
+"""
+
+PATH_DIMENSIONS_SQL = f"""
+WITH s AS ({_SEGMENTS_SQL}),
+k AS (SELECT *, s1 = 'raw' AND s2 = 'lapData' AND n = 7 AND s7 = 'laps.csv' AS lap,
+                s1 = 'raw' AND s2 = 'pitData' AND n = 5 AND s5 = 'pits.json' AS pit,
+                s1 = 'raw' AND s2 IN ('lapData', 'pitData') AS inds,
+                regexp_matches(s3, '^[0-9]{{4}}$') AS y4
+      FROM s)
+SELECT path,
+       CASE WHEN (lap OR pit OR inds) AND y4 THEN CAST(s3 AS INTEGER) END AS year,
+       CASE WHEN lap OR pit THEN s4 WHEN inds AND y4 AND n >= 4 THEN s4 END AS circuit,
+       CASE WHEN lap THEN s5 END AS team,
+       CASE WHEN lap THEN s6 END AS driverId
+FROM k
+"""
+
+PATH_LINEAGE_SQL = f"""
+WITH s AS ({_SEGMENTS_SQL}),
+k AS (SELECT *, s1 = 'raw' AND s2 = 'lapData' AND n = 7 AND s7 = 'laps.csv' AS lap,
+                s1 = 'raw' AND s2 = 'pitData' AND n = 5 AND s5 = 'pits.json' AS pit
+      FROM s),
+d AS (SELECT path, regexp_replace(regexp_replace(path, '^raw/', 'formatted/'), '\\.(csv|json)$', '.parquet') AS target,
+             CASE WHEN lap THEN 'raw/pitData/' || s3 || '/' || s4 || '/pits.json' END AS pit_source
+      FROM k WHERE lap OR pit)
+SELECT path, target, pit_source,
+       CASE WHEN pit_source IS NOT NULL THEN pit_source IN (SELECT path FROM landed_files) END AS pit_exists
+FROM d
+"""
