@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions import paths
-from pitlane.operators import analysis, ingest, quality, stints
+from pitlane.operators import analysis, forecast, ingest, quality, stints
 from pitlane.plans import publish, refresh
 from pitlane.session import scratch_root
 from pitlane.sources import lake, sinks
@@ -373,3 +373,13 @@ SELECT path, target, pit_source,
        CASE WHEN pit_source IS NOT NULL THEN pit_source IN (SELECT path FROM landed_files) END AS pit_exists
 FROM d
 """
+
+
+# --- forecasting ------------------------------------------------------------------------------------
+
+
+def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap times of each season's last race predicted by a model trained on the other races."""
+    f = Feeds(spark, data_dir)
+    laps = ingest.labelled_laps(f.lap_feed, f.roster, f.calendar, extra=["TyreLife"]).drop("race_round")
+    return forecast.lap_time_forecast(laps, f.calendar)
