@@ -39,7 +39,7 @@ def dimension_value(seg: Column, key: str) -> Column:
     prefix = key + "="
     return F.when(
         seg.startswith(prefix),
-        url_decode_path(F.substring(seg, len(prefix) + 1, 1 << 30)),
+        url_decode_path(F.substring(seg, F.lit(len(prefix) + 1), F.length(seg))),
     ).otherwise(seg)
 
 
@@ -52,7 +52,7 @@ def relative_to_root(file_uri: Column | str, root: str) -> Column:
     decoded = url_decode_path(file_uri)
     anchor = root_anchor(root) + "/"
     pos = F.locate(anchor, decoded)
-    return F.when(pos > 0, F.substring(decoded, pos + F.lit(len(anchor)), F.lit(1 << 30)))
+    return F.when(pos > 0, F.substring(decoded, pos + F.lit(len(anchor)), F.length(decoded)))
 
 
 def root_anchor(root: str) -> str:

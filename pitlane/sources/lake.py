@@ -86,11 +86,26 @@ def _whole_files(spark: SparkSession, paths: str | list[str], glob: str, root: s
     return files.select(relative_to_root(F.col("_metadata.file_path"), root).alias("path"), F.col("value"))
 
 
-def _csv_fields(line: Column) -> Column:
-    """A CSV line as an array of strings (quoted fields honoured, empty fields NULL)."""
-    schema = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_FIELDS))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
+# Stand-in for a quoted empty field while parsing, so that "" stays an empty string and only a
+# bare empty field reads as NULL.
+_EMPTY = "\u0001"
+_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_FIELDS))
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "emptyValue": _EMPTY, "maxColumns": str(MAX_CSV_FIELDS)}
+
+
+def _parse_csv(line: Column) -> Column:
+    """A CSV line as a struct of string fields c0, c1, ... (quoted fields honoured)."""
+    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+
+
+def _fields(parsed: Column) -> Column:
+    """The parsed struct as an array of strings; bare empty fields NULL, quoted empty ones ''.
+
+    ``parsed`` must be a column already computed by an earlier projection, so the parser runs once
+    per line rather than once per field.
+    """
+    fields = F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
+    return F.transform(fields, lambda v: F.when(v == F.lit(_EMPTY), F.lit("")).otherwise(v))
 
 
 def lap_csv_rows(files: DataFrame, columns: dict[str, str] = LAP_FILE_TYPES) -> DataFrame:
@@ -98,15 +113,18 @@ def lap_csv_rows(files: DataFrame, columns: dict[str, str] = LAP_FILE_TYPES) ->
 
     The header names each file's columns, so files whose columns come in a different order are read
     correctly; missing columns are NULL and unknown ones are ignored. Header-only files give nothing.
+    The header is parsed once per file and each data line once.
     """
     lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda l: l != F.lit(""))
     with_lines = files.select("path", lines.alias("lines")).where(F.size("lines") > 1)
-    body = with_lines.select(
+    headed = with_lines.select("path", "lines", _parse_csv(F.get(F.col("lines"), 0)).alias("h"))
+    body = headed.select(
         "path",
-        _csv_fields(F.get(F.col("lines"), 0)).alias("header"),
-        F.posexplode(F.slice(F.col("lines"), 2, 1 << 30)).alias("line_no", "line"),
+        _fields(F.col("h")).alias("header"),
+        F.posexplode(F.slice(F.col("lines"), F.lit(2), F.size("lines") - 1)).alias("line_no", "line"),
     )
-    fields = body.select("path", "header", "line_no", _csv_fields(F.col("line")).alias("f"))
+    parsed = body.select("path", "header", "line_no", _parse_csv(F.col("line")).alias("p"))
+    fields = parsed.select("path", "header", "line_no", _fields(F.col("p")).alias("f"))
 
     def field(name: str, kind: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))
@@ -224,5 +242,5 @@ def lake_listing(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
             return _empty(spark, "path string, length bigint")
         raise
     anchor = root_anchor(root) + "/"
-    rel = F.substring(F.col("path"), F.locate(anchor, F.col("path")) + F.lit(len(anchor)), F.lit(1 << 30))
+    rel = F.substring(F.col("path"), F.locate(anchor, F.col("path")) + F.lit(len(anchor)), F.length("path"))
     return files.select(rel.alias("path"), F.col("length").cast("bigint").alias("length"))

@@ -32,7 +32,11 @@ def partition_dir_name(column: str, value) -> str:
 
 
 def _writer(df: DataFrame, partitions: list[str], mode: str = "overwrite"):
-    clustered = df.repartition(*[F.col(c) for c in partitions]) if partitions else df
+    # An explicit task count keeps adaptive execution from coalescing a small write into one task
+    # that would then create every partition directory alone; hashing on the partition columns
+    # still sends each directory's rows to exactly one task, so each gets one file.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartition(n, *[F.col(c) for c in partitions]) if partitions else df
     w = clustered.write.mode(mode)
     if partitions:
         w = w.partitionBy(*partitions)
