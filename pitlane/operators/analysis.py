@@ -281,23 +281,23 @@ def tyre_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     )
 
 
-def distinct_drivers_approx(lap_feed: DataFrame, roster: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_drivers_approx(lap_feed: DataFrame, roster: DataFrame, rsd: float | None = None) -> DataFrame:
     """Rows, distinct cars and distinct drivers per season over the whole lap feed.
 
-    The feed is scanned once and reduced to one row per car and race (partial aggregation keeps
-    the shuffle to that small set); distinct counts then use HyperLogLog sketches.
+    The feed is scanned once and reduced to one row per car and race; that reduction is combined
+    map-side, so what crosses the shuffle is the small set of cars, never the laps. Distinct counts
+    over that set are then exact and cheap. With ``rsd`` they use HyperLogLog sketches of that
+    relative standard deviation instead (for feeds whose car sets are themselves huge).
     """
     cars = lap_feed.groupBy("year", "race_round", "DriverNumber").agg(F.count(F.lit(1)).alias("rows"))
-    per_year = cars.groupBy("year").agg(
-        F.sum("rows").alias("n_rows"),
-        F.approx_count_distinct(F.struct("race_round", "DriverNumber"), rsd).alias("n_cars"),
+    car_count = (
+        F.approx_count_distinct(F.struct("race_round", "DriverNumber"), rsd) if rsd else F.count(F.lit(1))
     )
+    per_year = cars.groupBy("year").agg(F.sum("rows").alias("n_rows"), car_count.alias("n_cars"))
     lines = roster.select("year", "race_round", "DriverNumber", "driverId")
-    drivers = (
-        lines.join(cars.select("year", "race_round", "DriverNumber"), ["year", "race_round", "DriverNumber"], "left_semi")
-        .groupBy("year")
-        .agg(F.approx_count_distinct("driverId", rsd).alias("n_drivers"))
-    )
+    reached = lines.join(cars.select("year", "race_round", "DriverNumber"), ["year", "race_round", "DriverNumber"], "left_semi")
+    driver_count = F.approx_count_distinct("driverId", rsd) if rsd else F.count_distinct("driverId")
+    drivers = reached.groupBy("year").agg(driver_count.alias("n_drivers"))
     return per_year.join(drivers, "year", "left").select(
         "year",
         F.col("n_rows").cast("bigint").alias("n_rows"),
