@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitlane.operators.partitioning import spread
+
 RACE_SESSION = "Race"
 LAP_COLUMNS = ["LapNumber", "Stint", "Compound", "LapTime"]
 
@@ -107,6 +109,21 @@ def race_session_filter(lap_feed: DataFrame) -> DataFrame:
     )
 
 
+CAR_IN_RACE = ["year", "race_round", "DriverNumber"]
+
+
+def spread_by_car(feed: DataFrame) -> DataFrame:
+    """Hash-partitions feed rows on the car-in-race key (year, race_round, DriverNumber).
+
+    That key is bounded by the length of a race weekend (a few hundred deliveries), and a car that
+    appears in every race is still spread race by race. The roster join and the deduplication of
+    each lap's deliveries both group on this key or a superset of it, so the feed crosses the
+    network once; doing it right after the scan also spreads the work when the feed arrives in a
+    few large files.
+    """
+    return spread(feed, CAR_IN_RACE)
+
+
 def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
     """One row per lap: the latest delivery (then greatest LapTime, Stint, Compound; NULL lowest).
 
@@ -130,7 +147,7 @@ def lap_feed_current(lap_feed: DataFrame) -> DataFrame:
     """The current version of every lap of every session."""
     key = ["year", "race_round", "session", "DriverNumber", "LapNumber"]
     keep = ["LapTime", "Stint", "Compound", "ingested_at"]
-    current = _current_version(lap_feed, key, keep)
+    current = _current_version(spread_by_car(lap_feed), key, keep)
     return current.select(
         "year", "race_round", "session", "DriverNumber", "LapNumber", "LapTime", "Stint", "Compound", "ingested_at"
     )
@@ -145,9 +162,11 @@ def labelled_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame, e
     race = lap_feed.where(F.col("session") == RACE_SESSION)
     # the feed's display column `Team` would clash with the roster key `team` (names are case-blind)
     race = race.select(*[F.col(c).alias("feed_" + c) if c.lower() == "team" else F.col(c) for c in race.columns])
-    entries = race_entries(calendar, roster)
-    joined = race.join(entries, ["year", "race_round", "DriverNumber"])
     key = ["year", "race_round", "DriverNumber", "LapNumber"]
+    # The feed is hashed on the car key once; the small entries table is shuffled to match and
+    # hashed per task (never the feed broadcast, whatever the size estimates say).
+    entries = race_entries(calendar, roster).hint("shuffle_hash")
+    joined = spread_by_car(race).join(entries, CAR_IN_RACE)
     labels = ["circuit", "team", "driverId"]
     keep = labels + [c for c in LAP_COLUMNS if c != "LapNumber"] + list(extra)
     current = _current_version(joined.drop("session"), key, keep)
