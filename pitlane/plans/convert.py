@@ -49,6 +49,13 @@ class Conversion:
 
     laps: DataFrame
     manifest: DataFrame
+    kept: tuple = ()
+
+    def release(self) -> None:
+        """Drops the rows kept in memory for the run; the results stay valid (they are recomputed
+        from the files if used again)."""
+        for df in self.kept:
+            df.unpersist()
 
 
 def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: DataFrame) -> Conversion:
@@ -67,7 +74,7 @@ def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: Data
     # null-safe: a path whose year segment is not a year is stored under Spark's null partition
     same_partition = [formatted[c].eqNullSafe(written[c]) for c in LAP_PARTITIONS]
     converted = formatted.join(written, same_partition, "left_semi")
-    return Conversion(converted.select(*FORMATTED_LAP_COLUMNS), manifest)
+    return Conversion(converted.select(*FORMATTED_LAP_COLUMNS), manifest, (laps, pits))
 
 
 def convert_lake(spark: SparkSession, root: str, subtree: str = "") -> Conversion:
