@@ -123,6 +123,22 @@ def stint_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return stints.stint_union(parts)
 
 
+def driver_filter(spark: SparkSession, data_dir: str, driver: str = "hollwenmarq_x") -> DataFrame:
+    """One driver's race laps (by default the car entered in every race)."""
+    return ingest.driver_filter(lap_ingest(spark, data_dir), driver)
+
+
+def sql_views(spark: SparkSession, data_dir: str, driver: str | None = None) -> DataFrame:
+    """The stint summary run as Spark SQL over the laps and pits views (all drivers by default)."""
+    f = Feeds(spark, data_dir)
+    return stints.stint_summary_sql(spark, _laps(f), _stops(f), driver)
+
+
+def stint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact timed-millisecond sums and counts and lap counts of every stint group."""
+    return stints.stint_groups(_laps(Feeds(spark, data_dir)))
+
+
 def lap_pit_join(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return stints.lap_pit_join(_laps(f), _stops(f))
@@ -234,6 +250,11 @@ def path_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds(spark, data_dir).landed_files.select("path", *paths.path_dimensions(F.col("path")))
 
 
+def path_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season of each landed file, read from its year directory only."""
+    return Feeds(spark, data_dir).landed_files.select("path", paths.path_dimensions(F.col("path"))[0])
+
+
 def path_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw lap or pit file with its formatted counterpart and, for laps, its race's pit file."""
     files = Feeds(spark, data_dir).landed_files.select("path")
@@ -383,3 +404,7 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     laps = ingest.labelled_laps(f.lap_feed, f.roster, f.calendar, extra=["TyreLife"]).drop("race_round")
     return forecast.lap_time_forecast(laps, f.calendar)
+
+DRIVER_FILTER_SQL = f"SELECT * FROM ({ingest.LAP_INGEST_SQL}) WHERE driverId = 'hollwenmarq_x'"
+
+PATH_YEAR_SQL = f"SELECT path, year FROM ({PATH_DIMENSIONS_SQL})"

@@ -180,6 +180,11 @@ def lap_ingest(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> D
     return labelled_laps(lap_feed, roster, calendar).drop("race_round")
 
 
+def driver_filter(table: DataFrame, driver: str, column: str = "driverId") -> DataFrame:
+    """Rows of one driver; the id is compared as a bound value (quotes are ordinary characters)."""
+    return table.where(F.col(column) == F.lit(driver))
+
+
 def roster_lookup(lap_feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Every race lap as delivered, joined to each distinct roster line of its car number."""
     lines = roster.select("year", "race_round", "DriverNumber", "driverId", "team", "FullName").distinct()

@@ -103,6 +103,39 @@ def driver_stints_sql(spark, stints: DataFrame, driver: str) -> DataFrame:
     return spark.sql("SELECT * FROM stints WHERE driver = :driver", args={"driver": driver})
 
 
+# The stint summary in Spark SQL over the views ``laps`` (with lap_ms) and ``pits``; :driver
+# (NULL for everyone) is a bound parameter, never pasted text.
+STINT_SUMMARY_SPARK_SQL = """
+WITH k AS (
+  SELECT year, circuit, driverId, count(*) AS k FROM pits GROUP BY year, circuit, driverId
+),
+g AS (
+  SELECT year, circuit, team, driverId, Stint, Compound,
+         sum(lap_ms) AS sum_ms, count(lap_ms) AS n_timed, count(LapNumber) AS n_laps
+  FROM laps
+  WHERE :driver IS NULL OR driverId = :driver
+  GROUP BY year, circuit, team, driverId, Stint, Compound
+)
+SELECT CASE WHEN g.n_timed > 0
+            THEN CAST(floor((2 * g.sum_ms + g.n_timed) / (2 * g.n_timed)) AS DOUBLE) / 1000.0 END AS avgLapTime,
+       try_cast(g.Stint AS INT) AS Stint,
+       g.driverId AS driver,
+       g.n_laps * k.k AS NoOfLaps,
+       g.Compound,
+       g.team,
+       g.year,
+       g.circuit
+FROM g JOIN k ON k.year = g.year AND k.circuit = g.circuit AND k.driverId = g.driverId
+"""
+
+
+def stint_summary_sql(spark, laps: DataFrame, stops: DataFrame, driver: str | None = None) -> DataFrame:
+    """The stint summary through Spark SQL: laps and stops named as views, the driver bound."""
+    laps.withColumn("lap_ms", lap_time_millis(F.col("LapTime"))).createOrReplaceTempView("laps")
+    stops.createOrReplaceTempView("pits")
+    return spark.sql(STINT_SUMMARY_SPARK_SQL, args={"driver": driver})
+
+
 def stint_order(stints: DataFrame) -> DataFrame:
     """Total order: year, circuit, team, driver, Stint, Compound, ascending with NULL first."""
     return stints.orderBy(*[F.col(c).asc_nulls_first() for c in STINT_KEY])
@@ -226,3 +259,11 @@ SELECT lr.year, lr.circuit, pr.year IS NOT NULL AS has_pits,
 FROM lr LEFT JOIN pr ON pr.year = lr.year AND pr.circuit = lr.circuit
 LEFT JOIN sr ON sr.year = lr.year AND sr.circuit = lr.circuit
 """
+
+STINT_GROUPS_SQL = f"""
+WITH laps AS ({LAP_INGEST_SQL}),
+t AS (SELECT *, {lap_millis_sql("LapTime", True)} AS ms FROM laps)
+SELECT year, circuit, team, driverId, Stint, Compound, sum(ms) AS sum_ms, count(ms) AS n_timed,
+       count(LapNumber) AS n_laps
+FROM t GROUP BY year, circuit, team, driverId, Stint, Compound
+"""

@@ -47,6 +47,10 @@ CASES = {
     "index_mapping_cast": jobs.INDEX_MAPPING_CAST_SQL,
     "csv_sink": jobs.CSV_SINK_SQL,
     "columnar_json_sink": jobs.COLUMNAR_JSON_SINK_SQL,
+    "driver_filter": jobs.DRIVER_FILTER_SQL,
+    "sql_views": stints.STINT_SUMMARY_SQL,
+    "stint_groups": stints.STINT_GROUPS_SQL,
+    "path_year": jobs.PATH_YEAR_SQL,
 }
 
 
