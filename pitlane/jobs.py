@@ -324,7 +324,7 @@ def lake_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date | None = No
     )
 
 
-# --- reference SQL ----------------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the feed tables, for testing the jobs above.
 
 SEASON_CALENDAR_SQL = """

@@ -306,7 +306,7 @@ def distinct_drivers_approx(lap_feed: DataFrame, roster: DataFrame, rsd: float |
     )
 
 
-# --- reference SQL ----------------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the feed tables, for testing the plans above.
 
 _LAPS = f"({LAP_INGEST_SQL})"

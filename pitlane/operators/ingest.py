@@ -296,7 +296,7 @@ def races_without_pits(calendar: DataFrame, pit_payloads: DataFrame) -> DataFram
     )
 
 
-# --- reference SQL ----------------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------------------
 # Plain SQL statements of the same results over the feed tables (race_calendar, race_roster, lap_feed,
 # pit_payloads), written for an independent SQL engine (DuckDB dialect) and used to test the plans.
 

@@ -185,7 +185,7 @@ def race_pairing(laps: DataFrame, stops: DataFrame, fetched_races: DataFrame) ->
     )
 
 
-# --- reference SQL ----------------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the feed tables, for testing the plans above.
 
 def lap_millis_sql(column: str = "LapTime", strict: bool = True) -> str:

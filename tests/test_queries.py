@@ -1,4 +1,4 @@
-"""Each query against its reference SQL (run by DuckDB) on the odd-row tables and the smallest scale."""
+"""Each query against a plain-SQL statement of its result (run by DuckDB) on the odd-row tables and the smallest scale."""
 
 import os
 
@@ -56,7 +56,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_plain_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, data_dir)
     cols, want = duck_rows(data_dir, CASES[name])
