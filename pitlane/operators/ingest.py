@@ -257,8 +257,12 @@ def parsed_payload(payload: Column) -> Column:
 
 
 def payload_stops(payload: Column) -> Column:
-    """The stop list of the payload's first element; NULL when missing or unparseable."""
-    return F.get(parsed_payload(payload), 0).getField("PitStops")
+    """The stop list of the payload's first element; NULL when missing or unparseable.
+
+    Only a JSON list counts: the JSON reader would otherwise wrap a lone object into a list.
+    """
+    is_list = F.json_array_length(payload).isNotNull()
+    return F.when(is_list, F.get(parsed_payload(payload), 0).getField("PitStops"))
 
 
 def payload_stop_count(payload: Column) -> Column:

@@ -35,12 +35,20 @@ from pitlane.sources.sinks import (
 _GLOB_CHARS = set("[]{}*?\\")
 
 
-def _is_lap_path(path) -> F.Column:
-    return (segment(path, 1) == "raw") & (dataset_of(path) == "lapData") & (n_segments(path) == 7) & path.endswith(".csv")
+def _data_file(path, depth: int, name: str, suffix: str) -> F.Column:
+    """The named data file at its depth, or a Spark part file with the same suffix."""
+    last = segment(path, depth)
+    return (n_segments(path) == depth) & ((last == name) | (last.startswith("part-") & last.endswith(suffix)))
 
 
-def _is_pit_path(path) -> F.Column:
-    return (segment(path, 1) == "raw") & (dataset_of(path) == "pitData") & (n_segments(path) == 5) & path.endswith(".json")
+def is_lap_path(path) -> F.Column:
+    """raw/lapData/{year}/{circuit}/{team}/{driver}/laps.csv (or a Spark part-*.csv there)."""
+    return (segment(path, 1) == "raw") & (dataset_of(path) == "lapData") & _data_file(path, 7, "laps.csv", ".csv")
+
+
+def is_pit_path(path) -> F.Column:
+    """raw/pitData/{year}/{circuit}/pits.json (or a Spark part-*.json there)."""
+    return (segment(path, 1) == "raw") & (dataset_of(path) == "pitData") & _data_file(path, 5, "pits.json", ".json")
 
 
 @dataclass
@@ -59,8 +67,8 @@ class Conversion:
 
 
 def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: DataFrame) -> Conversion:
-    laps = lap_rows_with_dimensions(lap_rows.where(_is_lap_path(F.col("path")))).drop("path")
-    pits = pit_rows_with_dimensions(pit_rows.where(_is_pit_path(F.col("path"))))
+    laps = lap_rows_with_dimensions(lap_rows.where(is_lap_path(F.col("path")))).drop("path")
+    pits = pit_rows_with_dimensions(pit_rows.where(is_pit_path(F.col("path"))))
     # kept for the write and the manifest, recomputed from the raw files if an executor is lost
     laps = laps.persist(StorageLevel.MEMORY_AND_DISK)
     pits = pits.persist(StorageLevel.MEMORY_AND_DISK)

@@ -85,3 +85,5 @@ def test_payload_flags(spark):
     latest = {(r.year, r.race_round): (r.fetch_id, r.n_stops) for r in ingest.pit_payload_latest(df).collect()}
     assert latest == {(2024, 1): (2, 0), (2024, 2): (3, 0), (2024, 3): (5, 0)}
     assert ingest.latest_stops(df).count() == 0
+    lone_object = spark.createDataFrame([(9, 2024, 4, T0, '{"PitStops":' + stops + "}")], df.schema)
+    assert ingest.latest_stops(lone_object).count() == 0
