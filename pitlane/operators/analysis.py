@@ -241,9 +241,12 @@ def tyre_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     """
     key = ["year", "circuit", "driverId", "Stint"]
     t = lap_time_millis(F.col("LapTime"), True)
+    # Stint as an integer key: grouping on a double is normalised (NaN, -0.0), which would keep the
+    # aggregations below from reusing the window's partitioning
     timed = laps.where(F.col("Stint").isNotNull() & F.col("LapNumber").isNotNull()).select(
-        *key, "Compound", F.col("LapNumber").try_cast("bigint").alias("x"), t.alias("y")
-    ).where(F.col("y").isNotNull() & F.col("x").isNotNull())
+        "year", "circuit", "driverId", F.col("Stint").try_cast("int").alias("Stint"),
+        "Compound", F.col("LapNumber").try_cast("bigint").alias("x"), t.alias("y"),
+    ).where(F.col("y").isNotNull() & F.col("x").isNotNull() & F.col("Stint").isNotNull())
     stint = Window.partitionBy(*key)
     bounded = timed.select("*", F.min("x").over(stint).alias("lo"), F.max("x").over(stint).alias("hi"))
     inner = bounded.where((F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi")))
@@ -273,7 +276,7 @@ def tyre_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
         "year",
         "circuit",
         "driverId",
-        F.col("Stint").try_cast("int").alias("Stint"),
+        "Stint",
         F.col("c.Compound").alias("Compound"),
         F.col("n").cast("bigint").alias("n"),
         F.when(det != 0, slope).alias("slope_s"),
