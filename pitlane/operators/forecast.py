@@ -9,6 +9,7 @@ seasons before it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
@@ -62,7 +63,8 @@ def fit_lap_time_model(train: DataFrame, reg_param: float = 0.0) -> PipelineMode
 
 def lap_time_forecast(laps: DataFrame, calendar: DataFrame, reg_param: float = 0.0) -> DataFrame:
     """Predicted lap times of the held-out races' laps, next to the actual times."""
-    data = forecast_laps(laps, calendar)
+    # kept for the fit: indexing, encoding and the solver's iterations each pass over the laps
+    data = forecast_laps(laps, calendar).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_lap_time_model(data.where(~F.col("held_out")), reg_param)
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(
