@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitlane.operators.partitioning import spread
 
 RACE_SESSION = "Race"
 LAP_COLUMNS = ["LapNumber", "Stint", "Compound", "LapTime"]
@@ -112,25 +111,15 @@ def race_session_filter(lap_feed: DataFrame) -> DataFrame:
 CAR_IN_RACE = ["year", "race_round", "DriverNumber"]
 
 
-def spread_by_car(feed: DataFrame) -> DataFrame:
-    """Hash-partitions feed rows on the car-in-race key (year, race_round, DriverNumber).
-
-    That key is bounded by the length of a race weekend (a few hundred deliveries), and a car that
-    appears in every race is still spread race by race. The roster join and the deduplication of
-    each lap's deliveries both group on this key or a superset of it, so the feed crosses the
-    network once; doing it right after the scan also spreads the work when the feed arrives in a
-    few large files.
-    """
-    return spread(feed, CAR_IN_RACE)
-
-
 def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
     """One row per lap: the latest delivery (then greatest LapTime, Stint, Compound; NULL lowest).
 
     Rows without a lap number cannot be matched to a lap, so each distinct one is kept; exact copies
     count once everywhere. A single aggregation does both: rows without a lap number are grouped by
     their whole content, the others by the lap key, and ``max`` over a struct ordered by
-    (ingested_at, LapTime, ...) picks the current version with map-side partial aggregation.
+    (ingested_at, LapTime, ...) picks the current version. The aggregate is mergeable, so Spark
+    combines deliveries map-side before the shuffle: a lap delivered a million times leaves each
+    task as one row, and the shuffle is keyed by lap, not by car or race.
     """
     everything = [c for c in feed.columns if c not in key]
     orphan = F.when(F.col("LapNumber").isNull(), F.struct(*everything)).alias("_row")
@@ -147,7 +136,7 @@ def lap_feed_current(lap_feed: DataFrame) -> DataFrame:
     """The current version of every lap of every session."""
     key = ["year", "race_round", "session", "DriverNumber", "LapNumber"]
     keep = ["LapTime", "Stint", "Compound", "ingested_at"]
-    current = _current_version(spread_by_car(lap_feed), key, keep)
+    current = _current_version(lap_feed, key, keep)
     return current.select(
         "year", "race_round", "session", "DriverNumber", "LapNumber", "LapTime", "Stint", "Compound", "ingested_at"
     )
@@ -163,14 +152,14 @@ def labelled_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame, e
     # the feed's display column `Team` would clash with the roster key `team` (names are case-blind)
     race = race.select(*[F.col(c).alias("feed_" + c) if c.lower() == "team" else F.col(c) for c in race.columns])
     key = ["year", "race_round", "DriverNumber", "LapNumber"]
-    # The feed is hashed on the car key once; the small entries table is shuffled to match and
-    # hashed per task (never the feed broadcast, whatever the size estimates say).
-    entries = race_entries(calendar, roster).hint("shuffle_hash")
-    joined = spread_by_car(race).join(entries, CAR_IN_RACE)
-    labels = ["circuit", "team", "driverId"]
-    keep = labels + [c for c in LAP_COLUMNS if c != "LapNumber"] + list(extra)
-    current = _current_version(joined.drop("session"), key, keep)
-    return current.select(
+    keep = [c for c in LAP_COLUMNS if c != "LapNumber"] + list(extra)
+    # Deduplicate first: the aggregate combines map-side, so repeated deliveries of a lap collapse
+    # before the shuffle and a busy car is spread over its laps. The (small) race entries are then
+    # shuffled to the laps' car key and hashed per task, so the lap side is never broadcast,
+    # whatever the size estimates say.
+    current = _current_version(race.drop("session"), key, keep)
+    labelled = current.join(race_entries(calendar, roster).hint("shuffle_hash"), CAR_IN_RACE)
+    return labelled.select(
         "year", "race_round", "circuit", "team", "driverId", *LAP_COLUMNS, *[c for c in extra]
     )
 
