@@ -9,7 +9,7 @@ converting one file replaces exactly its own partition and leaves every other fi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +51,38 @@ def is_pit_path(path) -> F.Column:
     return (segment(path, 1) == "raw") & (dataset_of(path) == "pitData") & _data_file(path, 5, "pits.json", ".json")
 
 
-@dataclass
 class Conversion:
-    """What a conversion run produced: the converted lap rows and the directories it wrote."""
+    """What a conversion run produced: the converted lap rows and the directories it wrote.
 
-    laps: DataFrame
-    manifest: DataFrame
-    kept: tuple = ()
+    Both are built on first use: each lists the formatted zone, which a caller that only needs the
+    files written (a refresh, say) should not pay for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, laps: DataFrame, pits: DataFrame):
+        self._spark, self._root = spark, root
+        self._kept = (laps, pits)
+
+    @cached_property
+    def laps(self) -> DataFrame:
+        """The formatted lap rows of the partitions this run wrote."""
+        written = self._kept[0].select(*LAP_PARTITIONS).distinct()
+        formatted = read_formatted_laps(self._spark, self._root)
+        # null-safe: a path whose year segment is not a year is stored under Spark's null partition
+        same_partition = [formatted[c].eqNullSafe(written[c]) for c in LAP_PARTITIONS]
+        return formatted.join(written, same_partition, "left_semi").select(*FORMATTED_LAP_COLUMNS)
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """Directories this run wrote data files into, with their file counts."""
+        laps, pits = self._kept
+        return write_manifest(self._spark, self._root, "formatted", "lapData", laps, LAP_PARTITIONS).unionByName(
+            write_manifest(self._spark, self._root, "formatted", "pitData", pits, RACE_PARTITIONS)
+        )
 
     def release(self) -> None:
         """Drops the rows kept in memory for the run; the results stay valid (they are recomputed
         from the files if used again)."""
-        for df in self.kept:
+        for df in self._kept:
             df.unpersist()
 
 
@@ -74,15 +94,7 @@ def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: Data
     pits = pits.persist(StorageLevel.MEMORY_AND_DISK)
     write_formatted_laps(laps, root)
     write_formatted_pits(pits, root)
-    manifest = write_manifest(spark, root, "formatted", "lapData", laps, LAP_PARTITIONS).unionByName(
-        write_manifest(spark, root, "formatted", "pitData", pits, RACE_PARTITIONS)
-    )
-    written = laps.select(*LAP_PARTITIONS).distinct()
-    formatted = read_formatted_laps(spark, root)
-    # null-safe: a path whose year segment is not a year is stored under Spark's null partition
-    same_partition = [formatted[c].eqNullSafe(written[c]) for c in LAP_PARTITIONS]
-    converted = formatted.join(written, same_partition, "left_semi")
-    return Conversion(converted.select(*FORMATTED_LAP_COLUMNS), manifest, (laps, pits))
+    return Conversion(spark, root, laps, pits)
 
 
 def convert_lake(spark: SparkSession, root: str, subtree: str = "") -> Conversion:
