@@ -123,8 +123,10 @@ def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFr
     """
     everything = [c for c in feed.columns if c not in key]
     orphan = F.when(F.col("LapNumber").isNull(), F.struct(*everything)).alias("_row")
+    # only the returned columns follow the ordering columns: remaining ties give identical rows,
+    # and the aggregation buffer (what crosses the shuffle) stays as narrow as the result
     first = ["ingested_at", "LapTime", "Stint", "Compound"]
-    ranked = first + [c for c in everything if c not in first]
+    ranked = first + [c for c in keep if c not in first]
     picked = (
         feed.groupBy(*key, orphan)
         .agg(F.max(F.struct(*ranked)).alias("_v"))
