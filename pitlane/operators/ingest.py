@@ -2,9 +2,9 @@
 
 The lap feed is the large table: every lap of every session, delivered more than once and sometimes
 corrected later. The calendar and roster are small dimension tables keyed by race. The plans here
-filter and project at the Parquet scan, resolve dimensions before the single shuffle of the feed,
-and deduplicate with a mergeable aggregate (map-side partial ``max``), so a car or race holding a
-large share of rows never lands whole in one task.
+filter and project at the Parquet scan, deduplicate deliveries with a mergeable aggregate (partial
+``max`` combined map-side, shuffled by lap), and only then meet the dimensions on the car-in-race
+key, so a car or race holding a large share of rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def season_calendar(calendar: DataFrame, as_of: _dt.date, first_year: int = 2022
 
 
 def round_ordinal(calendar: DataFrame) -> DataFrame:
-    """Number each season's circuits from 1 in listing order, the way rounds were once derived.
+    """Number each season's circuits from 1 in listing order (a listing position, not a race order).
 
     The listing is not in race order, so the ordinal may differ from the real round; ``matches``
     says where it does. The window is per season, which holds at most a few dozen circuits.
@@ -182,7 +182,7 @@ def roster_lookup(lap_feed: DataFrame, roster: DataFrame) -> DataFrame:
     return (
         lap_feed.where(F.col("session") == RACE_SESSION)
         .select("year", "race_round", "DriverNumber", "LapNumber")
-        .join(lines, ["year", "race_round", "DriverNumber"])
+        .join(lines.hint("shuffle_hash"), ["year", "race_round", "DriverNumber"])
         .select("year", "race_round", "DriverNumber", "LapNumber", "driverId", "team")
     )
 
@@ -194,9 +194,10 @@ def dropped_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) ->
     lines = roster.groupBy("year", "race_round", "DriverNumber").agg(
         F.count_distinct(F.col("driverId"), F.col("team")).alias("_n")
     )
+    # verdicts per car (a small set), then one join back on the car key
+    cars = race.select(*CAR_IN_RACE).distinct().join(races, ["year", "race_round"], "left").join(lines, CAR_IN_RACE, "left")
     return (
-        race.join(races, ["year", "race_round"], "left")
-        .join(lines, ["year", "race_round", "DriverNumber"], "left")
+        race.join(cars.hint("shuffle_hash"), CAR_IN_RACE, "left")
         .select(
             *race.columns,
             F.when(F.col("_race").isNull(), F.lit("no_race"))
