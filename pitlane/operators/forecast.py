@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.durations import lap_time_seconds
 
-FEATURES = ["circuit", "Compound", "TyreLife", "LapNumber"]
 
 
 def forecast_laps(laps: DataFrame, calendar: DataFrame, held_out_year: int | None = None) -> DataFrame:
