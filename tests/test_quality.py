@@ -87,3 +87,16 @@ def test_payload_flags(spark):
     assert ingest.latest_stops(df).count() == 0
     lone_object = spark.createDataFrame([(9, 2024, 4, T0, '{"PitStops":' + stops + "}")], df.schema)
     assert ingest.latest_stops(lone_object).count() == 0
+
+
+def test_quarantine_tables_split_the_feed(spark, tmp_root):
+    ok = (2024, 1, "Race", "7", "0 days 00:01:30.000000", 1.0, 1.0, "SOFT", T0)
+    rows = [ok, ok, (2024, 1, "Race", "7", "junk", 2.0, 1.0, "SOFT", T0), (2024, 1, "Race", "7", None, 3.0, 1.0, "SOFT", T0)]
+    feed = _feed(spark, rows)
+    clean_path, bad_path = f"{tmp_root}/clean", f"{tmp_root}/quarantine"
+    quality.write_quarantine(feed, _roster(spark), _cal(spark), clean_path, bad_path)
+    clean = spark.read.parquet(clean_path)
+    bad = spark.read.parquet(bad_path)
+    assert clean.count() == 2 and bad.count() == 2
+    assert sorted(r.reason for r in bad.collect()) == ["bad_lap_time", "duplicate"]
+    assert sorted(clean.columns) == sorted(feed.columns)
