@@ -158,3 +158,19 @@ def race_pit_file(path: Column | str) -> Column:
     """raw/pitData/{year}/{circuit}/pits.json of the race a lap file belongs to."""
     p = _col(path)
     return F.concat_ws("/", F.lit("raw"), F.lit("pitData"), segment(p, 3), segment(p, 4), F.lit(PIT_FILE))
+
+
+def _data_file(path: Column, depth: int, name: str, suffix: str) -> Column:
+    """The named data file at its depth, or a Spark part file with the same suffix."""
+    last = segment(path, depth)
+    return (n_segments(path) == depth) & ((last == name) | (last.startswith("part-") & last.endswith(suffix)))
+
+
+def is_lap_path(path: Column) -> Column:
+    """raw/lapData/{year}/{circuit}/{team}/{driver}/laps.csv (or a Spark part-*.csv there)."""
+    return (segment(path, 1) == "raw") & (dataset_of(path) == "lapData") & _data_file(path, 7, "laps.csv", ".csv")
+
+
+def is_pit_path(path: Column) -> Column:
+    """raw/pitData/{year}/{circuit}/pits.json (or a Spark part-*.json there)."""
+    return (segment(path, 1) == "raw") & (dataset_of(path) == "pitData") & _data_file(path, 5, "pits.json", ".json")

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.functions.paths import dataset_of, n_segments, segment
+from pitlane.functions.paths import is_lap_path, is_pit_path
 from pitlane.sources.lake import (
     FORMATTED_LAP_COLUMNS,
     lap_rows_with_dimensions,
@@ -35,22 +35,6 @@ from pitlane.sources.sinks import (
 _GLOB_CHARS = set("[]{}*?\\")
 
 
-def _data_file(path, depth: int, name: str, suffix: str) -> F.Column:
-    """The named data file at its depth, or a Spark part file with the same suffix."""
-    last = segment(path, depth)
-    return (n_segments(path) == depth) & ((last == name) | (last.startswith("part-") & last.endswith(suffix)))
-
-
-def is_lap_path(path) -> F.Column:
-    """raw/lapData/{year}/{circuit}/{team}/{driver}/laps.csv (or a Spark part-*.csv there)."""
-    return (segment(path, 1) == "raw") & (dataset_of(path) == "lapData") & _data_file(path, 7, "laps.csv", ".csv")
-
-
-def is_pit_path(path) -> F.Column:
-    """raw/pitData/{year}/{circuit}/pits.json (or a Spark part-*.json there)."""
-    return (segment(path, 1) == "raw") & (dataset_of(path) == "pitData") & _data_file(path, 5, "pits.json", ".json")
-
-
 class Conversion:
     """What a conversion run produced: the converted lap rows and the directories it wrote.
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from pitlane.functions.durations import lap_time_seconds
-from pitlane.functions.paths import lake_dimensions, relative_to_root, root_anchor
+from pitlane.functions.paths import is_lap_path, is_pit_path, lake_dimensions, relative_to_root, root_anchor
 
 # Columns a raw lap file may carry, with the type each is read as. Text stays as written.
 LAP_FILE_TYPES = {
@@ -149,7 +149,7 @@ def read_lap_csv(spark: SparkSession, root: str, paths: str | list[str] | None =
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Raw lap CSV rows: path relative to the root and the lap columns by header name."""
-    rows = read_lap_csv(spark, root)
+    rows = read_lap_csv(spark, root).where(is_lap_path(F.col("path")))
     return rows.select(
         "path", "DriverNumber", "LapNumber", "Stint", "Compound", "LapTime", "TyreLife", "Team", "Position"
     )
@@ -182,7 +182,8 @@ def read_pit_json(spark: SparkSession, root: str, paths: str | list[str] | None
 
 
 def columnar_json_scan(spark: SparkSession, root: str) -> DataFrame:
-    return read_pit_json(spark, root)
+    """Raw pit files as rows: path relative to the root, row label and the stop columns."""
+    return read_pit_json(spark, root).where(is_pit_path(F.col("path")))
 
 
 def lap_rows_with_dimensions(rows: DataFrame, strict: bool = True) -> DataFrame:
