@@ -408,3 +408,13 @@ def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 DRIVER_FILTER_SQL = f"SELECT * FROM ({ingest.LAP_INGEST_SQL}) WHERE driverId = 'hollwenmarq_x'"
 
 PATH_YEAR_SQL = f"SELECT path, year FROM ({PATH_DIMENSIONS_SQL})"
+
+INDEX_SINK_SQL = f"""
+WITH s AS ({stints.STINT_SUMMARY_SQL})
+SELECT 'stint_data' AS index,
+       sha256(json_object('year', year, 'circuit', circuit, 'team', team, 'driver', driver,
+                          'Stint', Stint, 'Compound', Compound)) AS doc_id,
+       json_object('avgLapTime', avgLapTime, 'Stint', Stint, 'driver', driver, 'NoOfLaps', NoOfLaps,
+                   'Compound', Compound, 'team', team, 'year', year, 'circuit', circuit)::VARCHAR AS doc
+FROM s
+"""

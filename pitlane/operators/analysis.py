@@ -458,3 +458,14 @@ SELECT p.year, CAST(p.n_rows AS BIGINT) AS n_rows, CAST(p.n_cars AS BIGINT) AS n
        CAST(coalesce(d.n_drivers, 0) AS BIGINT) AS n_drivers
 FROM per_year p LEFT JOIN drivers d ON d.year = p.year
 """
+
+PIT_DURATION_QUANTILES_SQL = f"""
+WITH d AS (SELECT circuit, duration_s FROM ({PIT_DURATION_SECONDS_SQL}) WHERE duration_s IS NOT NULL),
+r AS (SELECT circuit, duration_s, row_number() OVER (PARTITION BY circuit ORDER BY duration_s) AS rk,
+             count(*) OVER (PARTITION BY circuit) AS n FROM d)
+SELECT circuit, n,
+       min(CASE WHEN rk = ceil(0.5 * n) THEN duration_s END) AS p50,
+       min(CASE WHEN rk = ceil(0.9 * n) THEN duration_s END) AS p90,
+       min(duration_s) AS min_s, max(duration_s) AS max_s
+FROM r GROUP BY circuit, n
+"""

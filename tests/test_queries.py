@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_bag, duck_rows
 from pitlane import jobs
 from pitlane.operators import analysis, ingest, quality, stints
+from pitlane.plans import publish
 
 CASES = {
     "lap_ingest": ingest.LAP_INGEST_SQL,
@@ -51,6 +52,10 @@ CASES = {
     "sql_views": stints.STINT_SUMMARY_SQL,
     "stint_groups": stints.STINT_GROUPS_SQL,
     "path_year": jobs.PATH_YEAR_SQL,
+    "distinct_drivers_approx": analysis.DISTINCT_DRIVERS_EXACT_SQL,
+    "pit_duration_quantiles": analysis.PIT_DURATION_QUANTILES_SQL,
+    "publish_stints": publish.PUBLISH_STINTS_SQL,
+    "index_sink": jobs.INDEX_SINK_SQL,
 }
 
 
