@@ -79,11 +79,16 @@ def pit_duration_quantiles(durations: DataFrame, accuracy: int = 10_000) -> Data
 def compound_pace_by_race(laps: DataFrame) -> DataFrame:
     """Field-wide mean race lap time per tyre compound in every race."""
     ms = _ms(True)
-    return laps.groupBy("year", "circuit", "Compound").agg(
-        half_up_mean_seconds(F.sum(ms), F.count(ms)).alias("avg_lap_s"),
-        F.count(ms).alias("n_timed"),
-        F.count(F.lit(1)).alias("n_laps"),
-        F.count_distinct("driverId").alias("n_drivers"),
+    # two plain levels (per driver, then per compound) instead of a distinct aggregate, which would
+    # expand every lap row; both levels combine map-side
+    per_driver = laps.groupBy("year", "circuit", "Compound", "driverId").agg(
+        F.sum(ms).alias("sum_ms"), F.count(ms).alias("n_timed"), F.count(F.lit(1)).alias("n_laps")
+    )
+    return per_driver.groupBy("year", "circuit", "Compound").agg(
+        half_up_mean_seconds(F.sum("sum_ms"), F.sum("n_timed")).alias("avg_lap_s"),
+        F.sum("n_timed").alias("n_timed"),
+        F.sum("n_laps").alias("n_laps"),
+        F.count(F.lit(1)).alias("n_drivers"),
     )
 
 
@@ -129,15 +134,23 @@ def driver_season_summary(stints: DataFrame) -> DataFrame:
     so it does not depend on the order rows are summed in.
     """
     pace_ms = _exact_millis("avgLapTime")
+    # per race first, then per season: the distinct race count becomes a plain count
+    per_race = stints.groupBy("year", "driver", "circuit").agg(
+        F.count(F.lit(1)).alias("stints"),
+        F.sum("NoOfLaps").alias("laps"),
+        F.sum(pace_ms).alias("_pace_sum"),
+        F.count(pace_ms).alias("_pace_n"),
+        F.collect_set("team").alias("teams"),
+    )
     return (
-        stints.groupBy("year", "driver")
+        per_race.groupBy("year", "driver")
         .agg(
-            F.count_distinct("circuit").alias("races"),
-            F.count(F.lit(1)).alias("stints"),
-            F.sum("NoOfLaps").alias("laps"),
-            F.sum(pace_ms).alias("_pace_sum"),
-            F.count(pace_ms).alias("_pace_n"),
-            F.array_sort(F.collect_set("team")).alias("teams"),
+            F.count(F.lit(1)).alias("races"),
+            F.sum("stints").alias("stints"),
+            F.sum("laps").alias("laps"),
+            F.sum("_pace_sum").alias("_pace_sum"),
+            F.sum("_pace_n").alias("_pace_n"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
         )
         .select(
             "year",
