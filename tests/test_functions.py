@@ -1,7 +1,6 @@
 """Duration, clock and path expressions on edge-case text (all values made up for the tests)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitlane.functions import durations as d
 from pitlane.functions import paths as p
