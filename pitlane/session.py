@@ -13,7 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,7 +20,10 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "pitlane", conf: dict | None = None) -> SparkSession:
-    """A session with AQE, UTC time and dynamic partition overwrite; extra settings win."""
+    """A session with adaptive execution, UTC time and no web UI; extra settings win.
+
+    Writers set partition-wise overwrite on each write, so the session default is left alone.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
