@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlane.functions.paths import dataset_of
+from pitlane.functions.paths import dataset_of, url_decode_path
 from pitlane.sources.lake import lake_listing
 
 LAP_PARTITIONS = ["year", "circuit", "team", "driverId"]
@@ -22,10 +22,14 @@ RACE_PARTITIONS = ["year", "circuit"]
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 
+# Directory value Spark uses for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def partition_dir_name(column: str, value) -> str:
     """The directory name Spark gives a partition value (``key=value`` with Spark's escaping)."""
     if value is None:
-        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+        return f"{column}={NULL_PARTITION}"
     text = str(value)
     out = "".join(f"%{ord(ch):02X}" if (ch in _ESCAPED or ord(ch) < 0x20) else ch for ch in text)
     return f"{column}={out}"
@@ -207,16 +211,14 @@ def write_manifest(spark: SparkSession, root: str, zone: str, dataset: str, writ
         "/",
         F.lit(zone),
         F.lit(dataset),
-        *[F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in partitions],
+        *[
+            F.concat(F.lit(c + "="), F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)))
+            for c in partitions
+        ],
     )
     wanted = written.select(*partitions).distinct().select(dir_name.alias("decoded"))
     # listed directory names carry Spark's escapes; decode them to compare and report
-    decoded = in_dir.select(
-        F.array_join(
-            F.transform(F.split("dir", "/"), lambda s: F.coalesce(F.try_url_decode(F.replace(s, F.lit("+"), F.lit("%2B"))), s)),
-            "/",
-        ).alias("decoded")
-    )
+    decoded = in_dir.select(F.array_join(F.transform(F.split("dir", "/"), url_decode_path), "/").alias("decoded"))
     counted = decoded.groupBy("decoded").agg(F.count(F.lit(1)).cast("int").alias("n_files"))
     return counted.join(wanted, "decoded").select(
         F.lit(zone).alias("zone"),
