@@ -32,28 +32,34 @@ def _stops(f: Feeds) -> DataFrame:
 
 
 def race_session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race-session laps of the feed exactly as delivered, with the lap columns only."""
     return ingest.race_session_filter(Feeds(spark, data_dir).lap_feed)
 
 
 def lap_feed_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every lap of every session (latest delivery wins)."""
     return ingest.lap_feed_current(Feeds(spark, data_dir).lap_feed)
 
 
 def lap_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current race laps labelled with season, circuit, team and driver: the lake's lap rows."""
     return _laps(Feeds(spark, data_dir))
 
 
 def pit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops of each race's latest pit payload, one row per stop, labelled with season and circuit."""
     return _stops(Feeds(spark, data_dir))
 
 
 def pit_payload_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetch of each race's pit payload and its number of stops."""
     return ingest.pit_payload_latest(Feeds(spark, data_dir).pit_payloads).select(
         "year", "race_round", "fetch_id", "fetched_at", "payload", "n_stops"
     )
 
 
 def roster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race laps as delivered, resolved to driver and team through every distinct roster line."""
     f = Feeds(spark, data_dir)
     return ingest.roster_lookup(f.lap_feed, f.roster)
 
@@ -64,6 +70,7 @@ def season_calendar(spark: SparkSession, data_dir: str, as_of: _dt.date | None =
 
 
 def round_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's circuits numbered in listing order, next to the real round."""
     return ingest.round_ordinal(Feeds(spark, data_dir).calendar)
 
 
@@ -77,16 +84,19 @@ def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stint_summary_actual_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stint summary counting each lap once instead of once per pit stop."""
     f = Feeds(spark, data_dir)
     return stints.stint_summary(_laps(f), _stops(f), lap_count="actual")
 
 
 def stint_summary_all_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stint summary keeping drivers who made no pit stop (taken as one stop)."""
     f = Feeds(spark, data_dir)
     return stints.stint_summary(_laps(f), _stops(f), require_stop=False)
 
 
 def stint_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stint summary with each lap once, every driver kept and whole-second times accepted."""
     return stints.stint_summary_corrected(_laps(Feeds(spark, data_dir)))
 
 
@@ -96,10 +106,12 @@ def driver_stints(spark: SparkSession, data_dir: str, driver: str = "hollwenmarq
 
 
 def stint_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stint table in a total order: race, team, driver, stint and compound, NULL first."""
     return stints.stint_order(stint_summary(spark, data_dir))
 
 
 def stint_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n rows of the ordered stint table, as shown before export."""
     return stints.stint_preview(stint_summary(spark, data_dir), n)
 
 
@@ -140,11 +152,13 @@ def stint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_pit_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race lap paired with every pit stop of the same driver in the same race."""
     f = Feeds(spark, data_dir)
     return stints.lap_pit_join(_laps(f), _stops(f))
 
 
 def race_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race with lap data, flagged for pit data, with its stop and driver counts."""
     f = Feeds(spark, data_dir)
     fetched = (
         f.pit_payloads.select("year", "race_round").distinct()
@@ -155,79 +169,97 @@ def race_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit stops of each driver in each race, with the highest stop number and stop laps."""
     return analysis.stop_counts(_stops(Feeds(spark, data_dir)))
 
 
 def lap_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed lap with its time in seconds by the strict three-digit rule."""
     return analysis.lap_time_seconds(Feeds(spark, data_dir).lap_feed, strict=True)
 
 
 def lap_time_seconds_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed lap with its time in seconds, whole-second times accepted."""
     return analysis.lap_time_seconds(Feeds(spark, data_dir).lap_feed, strict=False)
 
 
 def pit_duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pit stop with its duration and time of day as numbers."""
     return analysis.pit_duration_seconds(_stops(Feeds(spark, data_dir)))
 
 
 def pit_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile pit-stop duration per circuit, with count and range."""
     return analysis.pit_duration_quantiles(analysis.pit_duration_seconds(_stops(Feeds(spark, data_dir))))
 
 
 def compound_pace_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-wide mean race lap time per tyre compound in every race."""
     return analysis.compound_pace_by_race(_laps(Feeds(spark, data_dir)))
 
 
 def team_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's lap-weighted mean race pace, drivers and stops in every race."""
     f = Feeds(spark, data_dir)
     return analysis.team_race_pace(_laps(f), _stops(f))
 
 
 def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and season: races, stints, laps, mean stint pace and teams."""
     return analysis.driver_season_summary(stint_summary_corrected(spark, data_dir))
 
 
 def stint_pace_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stint ranked against the other stints on its compound in its race."""
     return analysis.stint_pace_rank(stint_summary_corrected(spark, data_dir))
 
 
 def fastest_stint_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest stint of each race among stints with at least five timed laps."""
     return analysis.fastest_stint_per_race(_laps(Feeds(spark, data_dir)))
 
 
 def stint_lap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last lap, lap counts and compounds of every stint."""
     return analysis.stint_lap_ranges(_laps(Feeds(spark, data_dir)))
 
 
 def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lap-time slope per lap of every race stint."""
     return analysis.tyre_degradation(_laps(Feeds(spark, data_dir)))
 
 
 def distinct_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct cars and distinct drivers per season over the whole feed."""
     f = Feeds(spark, data_dir)
     return analysis.distinct_drivers_approx(f.lap_feed, f.roster)
 
 
 def orphan_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit stops of drivers who have no race lap in that race."""
     f = Feeds(spark, data_dir)
     return quality.orphan_stops(_stops(f), _laps(f))
 
 
 def stint_pit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's stint numbers agree with each driver's pit stops in each race."""
     f = Feeds(spark, data_dir)
     return quality.stint_pit_consistency(_laps(f), _stops(f))
 
 
 def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster entries naming two drivers under one car number, or one driver under two."""
     return quality.roster_conflicts(Feeds(spark, data_dir).roster)
 
 
 def lap_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows failing a check, each with the first reason it failed."""
     f = Feeds(spark, data_dir)
     return quality.lap_feed_validation(f.lap_feed, f.roster, f.calendar)
 
 
 def pit_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pit fetch with flags describing what is wrong with its payload."""
     return quality.pit_payload_validation(Feeds(spark, data_dir).pit_payloads)
 
 
@@ -293,6 +325,7 @@ def columnar_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_mapping_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stint table typed as the search-index mapping declares its fields."""
     return publish.index_mapping_cast(stint_summary(spark, data_dir))
 
 
@@ -305,6 +338,7 @@ def index_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stint table published as typed documents with stable ids (JSON lines)."""
     root = scratch_root(spark, "publish_stints")
     return publish.publish_stints(stint_summary(spark, data_dir), f"{root}/documents")
 
