@@ -77,12 +77,22 @@ def round_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stint summary family -----------------------------------------------------------------------
 
 
-def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: mean lap time and lap count of every stint, per driver and race."""
+def _stint_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return stints.stint_summary(_laps(f), _stops(f))
 
 
+def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: mean lap time and lap count of every stint, per driver and race.
+
+    The stint table is written to a usage zone partitioned by race (each race replaced whole) and
+    returned as read back from there.
+    """
+    usage = refresh.usage_stints_path(scratch_root(spark, "stint_summary"))
+    refresh.write_stints_by_race(spark, _stint_rows(spark, data_dir), usage)
+    return refresh.read_usage_stints(spark, usage)
+
+
 def stint_summary_actual_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stint summary counting each lap once instead of once per pit stop."""
     f = Feeds(spark, data_dir)
@@ -102,17 +112,17 @@ def stint_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_stints(spark: SparkSession, data_dir: str, driver: str = "hollwenmarq_x") -> DataFrame:
     """One driver's stints (by default the car entered in every race)."""
-    return stints.driver_stints(stint_summary(spark, data_dir), driver)
+    return stints.driver_stints(_stint_rows(spark, data_dir), driver)
 
 
 def stint_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stint table in a total order: race, team, driver, stint and compound, NULL first."""
-    return stints.stint_order(stint_summary(spark, data_dir))
+    return stints.stint_order(_stint_rows(spark, data_dir))
 
 
 def stint_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n rows of the ordered stint table, as shown before export."""
-    return stints.stint_preview(stint_summary(spark, data_dir), n)
+    return stints.stint_preview(_stint_rows(spark, data_dir), n)
 
 
 def stint_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +141,7 @@ def stint_union(spark: SparkSession, data_dir: str) -> DataFrame:
         laps = ingest.lap_ingest(feed, f.roster, f.calendar)
         parts.append(stints.stint_summary(laps, ingest.pit_ingest(pay, f.calendar)))
     if not parts:
-        return stint_summary(spark, data_dir).limit(0)
+        return _stint_rows(spark, data_dir).limit(0)
     return stints.stint_union(parts)
 
 
@@ -326,27 +336,27 @@ def columnar_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_mapping_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stint table typed as the search-index mapping declares its fields."""
-    return publish.index_mapping_cast(stint_summary(spark, data_dir))
+    return publish.index_mapping_cast(_stint_rows(spark, data_dir))
 
 
 def index_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stint table as documents of the stint index, written as JSON lines to a fresh folder."""
     root = scratch_root(spark, "index_sink")
     return sinks.write_index_documents(
-        stint_summary(spark, data_dir), publish.STINT_INDEX, stints.STINT_KEY, f"{root}/documents"
+        _stint_rows(spark, data_dir), publish.STINT_INDEX, stints.STINT_KEY, f"{root}/documents"
     )
 
 
 def publish_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stint table published as typed documents with stable ids (JSON lines)."""
     root = scratch_root(spark, "publish_stints")
-    return publish.publish_stints(stint_summary(spark, data_dir), f"{root}/documents")
+    return publish.publish_stints(_stint_rows(spark, data_dir), f"{root}/documents")
 
 
 def stint_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's stint rows appended to a (new, empty) usage table."""
     root = scratch_root(spark, "stint_append")
-    return refresh.stint_append(spark, stint_summary(spark, data_dir), refresh.usage_stints_path(root))
+    return refresh.stint_append(spark, _stint_rows(spark, data_dir), refresh.usage_stints_path(root))
 
 
 def lake_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None, first_year: int = 2022) -> DataFrame:
