@@ -100,3 +100,19 @@ def test_plan_has_no_python_and_scans_each_table_once(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("lap_feed.parquet") == 1
     assert plan.count("pit_payloads.parquet") == 1
+
+
+def test_plan_combines_map_side_and_hashes_the_dimension_side(spark, data_root):
+    from pitlane.operators import ingest
+    from pitlane.sources.tables import Feeds
+
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    laps = ingest.lap_ingest(f.lap_feed, f.roster, f.calendar)
+    stops = ingest.pit_ingest(f.pit_payloads, f.calendar)
+    plan = stints.stint_summary(laps, stops)._jdf.queryExecution().executedPlan().toString()
+    # deliveries of a lap are combined before the shuffle
+    assert "partial_max(struct(ingested_at" in plan
+    # the dimension side is hashed per task; the feed is never the broadcast side
+    assert "ShuffledHashJoin" in plan
+    # the stint sums are combined map-side too
+    assert "partial_sum" in plan
