@@ -139,3 +139,26 @@ def test_append_and_upsert(spark, tmp_root):
     assert refresh.stint_upsert_by_race(spark, path, races, s).count() == want
     gone = refresh.stint_upsert_by_race(spark, path, races, s.limit(0))
     assert gone.where(F.col("year") == 2022).count() == 0
+
+
+def test_incremental_refresh_ends_where_a_full_refresh_does(spark, data_root, tmp_root):
+    import datetime as dt
+
+    from pitlane.operators import ingest
+    from pitlane.plans import refresh
+    from pitlane.sources.tables import Feeds
+
+    f = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    micros = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    lo, hi = f.lap_feed.agg(F.min(micros), F.max(micros)).collect()[0]
+    half = (lo + hi) // 2
+    early_feed = f.lap_feed.where(micros <= F.lit(half))
+    early_pays = f.pit_payloads.where(F.unix_micros(F.col("fetched_at").cast("timestamp")) <= F.lit(half))
+    as_of = dt.date.today()
+    refresh.refresh_changed_races(spark, early_feed, early_pays, f.roster, f.calendar, tmp_root, as_of)
+    final = refresh.refresh_changed_races(spark, f.lap_feed, f.pit_payloads, f.roster, f.calendar, tmp_root, as_of)
+    want = stints.stint_summary(
+        ingest.lap_ingest(f.lap_feed, f.roster, f.calendar), ingest.pit_ingest(f.pit_payloads, f.calendar)
+    ).where(F.col("year") < as_of.year)
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert spark.read.parquet(f"{tmp_root}/state/runs").count() == 2
