@@ -4,7 +4,8 @@ Both models predict a word letter by letter from the four characters before. Eac
 of five-character sequences; what a class has rarely or never seen is left to shorter sequences, whose
 continuation counts both classes share. So a rare expression that tells nothing about the class scores the
 same in both, and an unseen form of a toxic word is still recognised by its stem. A document's score comes
-from the difference of its two log-likelihoods, divided by its number of words.
+from the difference of its two log-likelihoods, divided by its number of words. Small differences of single
+words are left out: they come from spelling and language, and would add up in ordinary text.
 
 Every labelled document is counted. Tasks get the sequences that make up at least ``min_share`` of a class,
 at most ``2 / min_share`` however large the corpus is; the others score by their context alone. Only the
@@ -32,6 +33,8 @@ DISCOUNT = 0.75
 MIN_SHARE = 2e-6
 CURVE_DOCS = 20_000
 TOXIC_FROM = 0.3
+#: Log-likelihood difference that a word may have by the chances of its spelling; only what exceeds it counts.
+SPELLING_NATS = 5.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,7 +52,7 @@ class ToxicityModel:
         for at in range(len(word) + 1):
             ratio = self.sequences.get(padded[at : at + ORDER])
             total += self.contexts.get(padded[at : at + ORDER - 1], 0.0) if ratio is None else ratio
-        return (total,)
+        return (math.copysign(max(abs(total) - SPELLING_NATS, 0.0), total),)
 
 
 def _shared_backoff(sequences: DataFrame) -> DataFrame:
