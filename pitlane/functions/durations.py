@@ -18,13 +18,13 @@ STRICT_LAP_TIME = r"^([0-9]+) days ([0-9]+):([0-9]+):([0-9]+)\.([0-9]{3})"
 # As above, but the fraction is optional and may have any number of digits (first three read).
 LENIENT_LAP_TIME = r"^([0-9]+) days ([0-9]+):([0-9]+):([0-9]+)(\.([0-9]+))?"
 # Full-string form used to validate feed rows: whole seconds or any number of fraction digits.
-LAP_TIME_FORM = r"^[0-9]+ days [0-9]+:[0-9]+:[0-9]+(\.[0-9]+)?$"
+LAP_TIME_FORM = r"^[0-9]+ days [0-9]+:[0-9]+:[0-9]+(\.[0-9]+)?\z"
 
 # Pit-stop durations: seconds 'S.fff', or minutes and seconds 'M:SS.fff' above a minute.
-PIT_SECONDS = r"^([0-9]+)\.([0-9]{3})$"
-PIT_MINUTES = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+PIT_SECONDS = r"^([0-9]+)\.([0-9]{3})\z"
+PIT_MINUTES = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 # Time of day 'HH:MM:SS'.
-CLOCK_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+CLOCK_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -118,5 +118,5 @@ def clock_seconds(clock: Column | str) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """Numeric text as INT when it is a whole number that fits, else NULL ('5', '5.0' -> 5)."""
-    d = _col(text).try_cast("double")
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    c = _col(text)
+    return F.when(c.rlike(r"^-?[0-9]+(\.0+)?\z"), F.regexp_extract(c, "^-?[0-9]+", 0).try_cast("int"))

@@ -88,3 +88,10 @@ def test_lake_dimensions_reads_both_layouts(spark):
     ]
     got = [tuple(r) for r in spark.createDataFrame(rows, "path string").select(*p.lake_dimensions("path")).collect()]
     assert got == [(2022, "monaco", "red bull", "o'neil"), (2022, "monaco", "red bull", "o'neil"), (2022, "mon:aco", None, None)]
+
+
+def test_whole_numbers_are_digits_only(spark):
+    texts = ["5", "5.0", "-3", "5d", "1e1", "5\n", "5.5", "", "99999999999", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(d.whole_number("t")).collect()]
+    assert got == [5, 5, -3] + [None] * 7
