@@ -72,15 +72,19 @@ def _empty(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, paths: str | list[str], glob: str, root: str) -> DataFrame | None:
-    """(path relative to root, text) per file; None when nothing exists at the paths."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    """(path relative to root, text) per file; None without paths, or when a zone does not exist yet.
+
+    A zone is given as one path. Files listed one by one must all exist.
+    """
+    zone = isinstance(paths, str)
+    paths = [paths] if zone else list(paths)
     if not paths:
         return None
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     try:
         files = reader.text(paths, wholetext=True)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if zone and ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
             return None
         raise
     return files.select(relative_to_root(F.col("_metadata.file_path"), root).alias("path"), F.col("value"))

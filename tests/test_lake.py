@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_LAPS, GOLDEN_STINTS, GOLDEN_STOPS, LAP_COLUMNS, STOP_COLUMNS
@@ -162,3 +164,8 @@ def test_incremental_refresh_ends_where_a_full_refresh_does(spark, data_root, tm
     ).where(F.col("year") < as_of.year)
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert spark.read.parquet(f"{tmp_root}/state/runs").count() == 2
+
+
+def test_a_listed_file_must_exist(spark, tmp_root):
+    with pytest.raises(AnalysisException):
+        convert.convert_files(spark, tmp_root, ["raw/lapData/2024/monza/team/driver/laps.csv"])
