@@ -88,7 +88,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     docs = docs.drop("n_replaced")
     text, pattern = F.col(text_col), F.lit(ENTITY)
-    holds = F.coalesce(text.rlike(ENTITY), F.lit(False))
+    # nothing is found without a digit, an at sign or a form of address, which is much faster to see
+    hint = text.rlike("[0-9@]")
+    for title in TITLES.split("|"):
+        hint = hint | text.contains(f"{title} ") | text.contains(f"{title}. ")
+    holds = F.coalesce(hint & text.rlike(ENTITY), F.lit(False))
     found = docs.filter(holds).select(
         F.col(id_col).alias("id"), F.explode(F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(0)))).alias("found")
     )
