@@ -26,6 +26,12 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
 #: Stretches that a shard holds, on average.
 SHARD_STRETCHES = 20_000
+#: Bits of an anchor that travel. Two anchors that agree in them by chance only cost a needless search.
+ANCHOR_BITS = 48
+#: Words whose hashes a worker keeps.
+KEPT_WORDS = 500_000
+#: Stretches that leave a worker together.
+BATCH_STRETCHES = 10_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -33,22 +39,35 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words, and anchor, first word and end of every stretch."""
-    hashes = np.array([xxh64_intdigest(w) for w in words], np.uint64)
+class WordHashes(dict):
+    """Hashes of words, each computed when first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+
+def stretches(words: list[bytes], window: int, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first word and end of every stretch."""
     if len(words) < window:
         empty = np.array([], np.int64)
-        return hashes, empty.astype(np.uint64), empty, empty
+        return empty, empty, empty
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(ANCHOR_WORDS, window)
     grams = sum(hashes[i : len(hashes) - size + 1 + i] * _MIX[i] for i in range(size))
     grams ^= grams >> np.uint64(31)
     grams *= _MIX[0]
     grams ^= grams >> np.uint64(29)
-    inside = np.lib.stride_tricks.sliding_window_view(grams, window - size + 1)
-    anchors = np.arange(len(inside)) + inside.argmin(axis=1)
-    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    last = np.concatenate([first[1:], [len(anchors)]]) - 1
-    return hashes, grams[anchors[first]], first, last + window
+    windows, width, reach = len(words) - window + 1, window - size + 1, 1
+    while 2 * reach <= width:
+        grams = np.minimum(grams[:-reach], grams[reach:])
+        reach *= 2
+    least = np.minimum(grams[:windows], grams[width - reach :])
+    last = np.append(np.flatnonzero(least[1:] != least[:-1]), windows - 1)
+    first = np.append(0, last[:-1] + 1)
+    return (least[first] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64), first, last + window
 
 
 class FmIndex:
@@ -104,9 +123,12 @@ def _search(window: int):
     """A function that finds, in one shard, the windows that a smaller document holds as well."""
 
     def search(table: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(w.as_py(), "<u8") for w in table.column("words")]
-        lengths = np.array([len(h) for h in hashes])
-        numbers = np.unique(np.concatenate(hashes), return_inverse=True)[1] + 1
+        vocabulary: dict[bytes, int] = {}
+        numbers, lengths = [], []
+        for words in table.column("words"):
+            numbers += [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words.as_py().split()]
+            lengths.append(len(numbers))
+        lengths = np.diff(lengths, prepend=0)
         ends = np.cumsum(lengths + 1) - 1
         text = np.zeros(ends[-1] + 1, np.int64)
         inside = np.ones(len(text), bool)
@@ -126,11 +148,15 @@ def _search(window: int):
             holders = np.append(docs[owner[index.places]], np.iinfo(np.int64).max)
             least = np.minimum.reduceat(holders, np.column_stack([spans, stops]).ravel())[::2]
             first[shared] = least[which] < docs[owner[starts[shared]]]
-        offsets = starts - (ends - lengths)[owner[starts]]
+        # windows in a row, which never reach over the end of a stretch, make one passage
+        at = starts[first]
+        opens = at[np.diff(at, prepend=-2) > 1]
+        closes = at[np.diff(at, append=len(text) + 1) > 1] + window
+        origin = (ends - lengths)[owner[opens]]
         found: list[list[int]] = [[] for _ in lengths]
-        for stretch, offset in zip(owner[starts[first]].tolist(), offsets[first].tolist()):
-            found[stretch].append(offset)
-        return table.select(["digest", "doc_id"]).append_column("windows", pa.array(found, pa.list_(pa.int32())))
+        for stretch, a, b in zip(owner[opens].tolist(), (opens - origin).tolist(), (closes - origin).tolist()):
+            found[stretch] += (a, b)
+        return table.select(["digest", "doc_id"]).append_column("passages", pa.array(found, pa.list_(pa.int32())))
 
     return search
 
@@ -154,69 +180,77 @@ def remove_repeated_passages(
     texts = docs.select(doc_id.alias("id"), F.coalesce(doc_id, after_all).alias("doc_id"), text.alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             for text in batch.column("text"):
-                found.append(np.unique(stretches(_words(text.as_py()), window_words)[1]).view(np.int64))
+                found.append(np.unique(stretches(_words(text.as_py()), window_words, known)[0]))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(ids, [len(f) for f in found])), pa.array(np.concatenate(found))], ["doc_id", "anchor"]
                 )
 
-    held = texts.select("doc_id", "text").mapInArrow(anchors, "doc_id bigint, anchor bigint")
+    held = staged(texts.select("doc_id", "text").mapInArrow(anchors, "doc_id bigint, anchor bigint"), "anchors")
     several = held.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     flags = staged(held.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
 
+    schema = "doc_id bigint, start int, n int, anchor bigint, words binary"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, rows = WordHashes(), []
+        names = [part.split()[0] for part in schema.split(", ")]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+
+        def together() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
         for batch in batches:
             for doc_id, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "anchors"))):
-                hashes, anchor, start, stop = stretches(_words(text.as_py()), window_words)
-                keep = np.isin(anchor.view(np.int64), wanted.values.to_numpy())
-                words = [hashes[a:b].tobytes() for a, b in zip(start[keep].tolist(), stop[keep].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(words), doc_id.as_py(), np.int64)),
-                        pa.array(start[keep].astype(np.int32)),
-                        pa.array(anchor[keep].view(np.int64)),
-                        pa.array(words, pa.binary()),
-                    ],
-                    ["doc_id", "start", "anchor", "words"],
-                )
+                words, doc_id = _words(text.as_py()), doc_id.as_py()
+                anchor, start, stop = stretches(words, window_words, known)
+                keep = np.isin(anchor, wanted.values.to_numpy())
+                for key, a, b in zip(anchor[keep].tolist(), start[keep].tolist(), stop[keep].tolist()):
+                    rows.append((doc_id, a, b - a, key, b" ".join(words[a:b])))
+                if len(rows) >= BATCH_STRETCHES:
+                    yield together()
+                    rows.clear()
+        if rows:
+            yield together()
 
-    schema = "doc_id bigint, start int, anchor bigint, words binary"
     parts = texts.select("doc_id", "text").join(flags, "doc_id").mapInArrow(cut, schema)
-    parts = staged(parts.withColumn("digest", F.sha2("words", 256)), "stretches")
-    single = staged(parts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("doc_id")), "distinct-stretches")
-    shards = max(1, single.count() // shard_stretches)
+    parts = staged(parts.withColumn("digest", F.unhex(F.md5("words"))), "stretches")
+    single = parts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("doc_id"))
+    distinct = parts.agg(F.approx_count_distinct("digest").alias("n")).first().n
+    shards = max(1, distinct // shard_stretches)
     searched = (
         single.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(_search(window_words), "digest string, doc_id bigint, windows array<int>")
+        .applyInArrow(_search(window_words), "digest binary, doc_id bigint, passages array<int>")
     )
     # a later copy of a stretch goes as a whole; the first goes where the index found an earlier document
-    light = parts.select("digest", F.col("doc_id").alias("at_doc"), "start", (F.length("words") / 8).cast("int").alias("n"))
-    every = F.sequence(F.lit(0), F.col("n") - window_words)
-    windows = F.when(F.col("at_doc") > F.col("doc_id"), every).otherwise(F.col("windows"))
+    light = parts.select("digest", F.col("doc_id").alias("at_doc"), "start", "n")
+    whole = F.array(F.lit(0), F.col("n"))
+    passages = F.when(F.col("at_doc") > F.col("doc_id"), whole).otherwise(F.col("passages"))
     cuts = (
         light.join(searched, "digest")
-        .select(F.col("at_doc").alias("doc_id"), F.transform(windows, lambda x: x + F.col("start")).alias("windows"))
-        .filter(F.size("windows") > 0)
+        .select(F.col("at_doc").alias("doc_id"), F.transform(passages, lambda x: x + F.col("start")).alias("passages"))
+        .filter(F.size("passages") > 0)
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .agg(F.flatten(F.collect_list("passages")).alias("passages"))
     )
-    cuts = staged(cuts, "repeated-windows")
+    cuts = staged(cuts, "repeated-passages")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, left = [], [], []
-            for text, windows in zip(batch.column("text"), batch.column("windows")):
+            for text, passages in zip(batch.column("text"), batch.column("passages")):
                 words = _words(text.as_py())
                 covered = np.zeros(len(words) + 1, np.int64)
-                if windows.is_valid:
-                    at = windows.values.to_numpy()
-                    at = at[at + window_words <= len(words)]  # rows that share an id may differ in length
-                    np.add.at(covered, at, 1)
-                    np.add.at(covered, at + window_words, -1)
+                if passages.is_valid:
+                    ends = passages.values.to_numpy().reshape(-1, 2)
+                    ends = ends[ends[:, 1] <= len(words)]  # rows that share an id may differ in length
+                    np.add.at(covered, ends[:, 0], 1)
+                    np.add.at(covered, ends[:, 1], -1)
                 stays = np.cumsum(covered)[:-1] == 0
                 left.append(b" ".join([w for w, s in zip(words, stays.tolist()) if s]).decode("utf-8", "surrogatepass"))
                 sizes.append(len(words))
@@ -226,7 +260,7 @@ def remove_repeated_passages(
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return texts.join(cuts, "doc_id", "left").select("id", "text", "windows").mapInArrow(
+    return texts.join(cuts, "doc_id", "left").select("id", "text", "passages").mapInArrow(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, kept string"
     )
 
