@@ -4,7 +4,8 @@ A lap file is ``raw/lapData/{year}/{circuit}/{team}/{driver}/*.csv`` and a pit f
 ``raw/pitData/{year}/{circuit}/*.json`` (bare or ``key=value`` directory names). Lap rows get
 ``lapTimeInSeconds`` by the strict duration rule. The formatted lap table is partitioned down to
 the driver and the pit table by race, and both are written with dynamic partition overwrite, so
-converting one file replaces exactly its own partition and leaves every other file untouched.
+converting one file replaces exactly its own partition and leaves every other file untouched. A file
+that no longer gives any row has its partition emptied.
 """
 
 from __future__ import annotations
@@ -15,18 +16,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.functions.paths import is_lap_path, is_pit_path
+from pitlane.functions.paths import is_lap_path, is_pit_path, lake_dimensions
 from pitlane.sources.lake import (
     FORMATTED_LAP_COLUMNS,
+    FORMATTED_LAP_SCHEMA,
+    FORMATTED_PIT_SCHEMA,
+    lake_listing,
     lap_rows_with_dimensions,
     pit_rows_with_dimensions,
     read_formatted_laps,
+    read_formatted_pits,
     read_lap_csv,
     read_pit_json,
 )
 from pitlane.sources.sinks import (
     LAP_PARTITIONS,
     RACE_PARTITIONS,
+    clear_partitions,
     write_formatted_laps,
     write_formatted_pits,
     write_manifest,
@@ -70,7 +76,7 @@ class Conversion:
             df.unpersist()
 
 
-def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: DataFrame) -> Conversion:
+def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: DataFrame, files: DataFrame) -> Conversion:
     laps = lap_rows_with_dimensions(lap_rows.where(is_lap_path(F.col("path")))).drop("path")
     pits = pit_rows_with_dimensions(pit_rows.where(is_pit_path(F.col("path"))))
     # kept for the write and the manifest, recomputed from the raw files if an executor is lost
@@ -78,6 +84,14 @@ def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: Data
     pits = pits.persist(StorageLevel.MEMORY_AND_DISK)
     write_formatted_laps(laps, root)
     write_formatted_pits(pits, root)
+    path, formatted = F.col("path"), f"{root.rstrip('/')}/formatted"
+    for kind, rows, held, partitions, schema, data in (
+        (is_lap_path(path), laps, read_formatted_laps(spark, root), LAP_PARTITIONS, FORMATTED_LAP_SCHEMA, "lapData"),
+        (is_pit_path(path), pits, read_formatted_pits(spark, root), RACE_PARTITIONS, FORMATTED_PIT_SCHEMA, "pitData"),
+    ):
+        converted = files.where(kind).select(*lake_dimensions(path)).select(*partitions)
+        emptied = held.select(*partitions).intersect(converted).subtract(rows.select(*partitions))
+        clear_partitions(spark, f"{formatted}/{data}", emptied, schema)
     return Conversion(spark, root, laps, pits)
 
 
@@ -92,7 +106,7 @@ def convert_lake(spark: SparkSession, root: str, subtree: str = "") -> Conversio
     pit_base = base if sub.startswith("pitData") else f"{root.rstrip('/')}/raw/pitData"
     lap_rows = read_lap_csv(spark, root, lap_base if not sub.startswith("pitData") else [])
     pit_rows = read_pit_json(spark, root, pit_base if not sub.startswith("lapData") else [])
-    return _convert(spark, root, lap_rows, pit_rows)
+    return _convert(spark, root, lap_rows, pit_rows, lake_listing(spark, root, base[len(root.rstrip("/")) :]))
 
 
 def _escape_glob(path: str) -> str:
@@ -107,4 +121,5 @@ def convert_files(spark: SparkSession, root: str, files: list[str]) -> Conversio
     r = root.rstrip("/")
     laps = [f"{r}/{_escape_glob(p)}" for p in files if p.endswith(".csv") and p.split("/")[:2] == ["raw", "lapData"]]
     pits = [f"{r}/{_escape_glob(p)}" for p in files if p.endswith(".json") and p.split("/")[:2] == ["raw", "pitData"]]
-    return _convert(spark, root, read_lap_csv(spark, root, laps), read_pit_json(spark, root, pits))
+    listed = spark.createDataFrame([(p,) for p in files], "path string")
+    return _convert(spark, root, read_lap_csv(spark, root, laps), read_pit_json(spark, root, pits), listed)

@@ -39,8 +39,6 @@ LAP_FILE_TYPES = {
     "Position": "double",
 }
 PIT_FILE_COLUMNS = ["driverId", "lap", "stop", "time", "duration"]
-# Widest header a lap file may have; fields beyond it are ignored.
-MAX_CSV_FIELDS = 64
 
 FORMATTED_LAP_COLUMNS = [
     "year", "circuit", "team", "driverId", "LapNumber", "Stint", "Compound", "LapTime", "lapTimeInSeconds",
@@ -93,42 +91,46 @@ def _whole_files(spark: SparkSession, paths: str | list[str], glob: str, root: s
 # Stand-in for a quoted empty field while parsing, so that "" stays an empty string and only a
 # bare empty field reads as NULL.
 _EMPTY = "\u0001"
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_CSV_FIELDS))
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "emptyValue": _EMPTY, "maxColumns": str(MAX_CSV_FIELDS)}
+# A CSV record: line breaks inside a quoted field belong to it, any other ends the record.
+_RECORD = r'(?:(?<![^,\r\n])"(?:[^"\\]++|\\[\s\S]|"")*+"|[^\r\n"]++|")++'
 
 
-def _parse_csv(line: Column) -> Column:
-    """A CSV line as a struct of string fields c0, c1, ... (quoted fields honoured)."""
-    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+def _parse_csv(line: Column, width: int) -> Column:
+    """A CSV record as a struct of string fields c0, c1, ... (quoted fields honoured)."""
+    options = {"mode": "PERMISSIVE", "emptyValue": _EMPTY, "multiLine": "true", "maxColumns": str(max(width, 20480))}
+    return F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), options)
 
 
-def _fields(parsed: Column) -> Column:
+def _fields(parsed: Column, width: int) -> Column:
     """The parsed struct as an array of strings; bare empty fields NULL, quoted empty ones ''.
 
     ``parsed`` must be a column already computed by an earlier projection, so the parser runs once
     per line rather than once per field.
     """
-    fields = F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
+    fields = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
     return F.transform(fields, lambda v: F.when(v == F.lit(_EMPTY), F.lit("")).otherwise(v))
 
 
 def lap_csv_rows(files: DataFrame, columns: dict[str, str] = LAP_FILE_TYPES) -> DataFrame:
-    """One row per data line of each lap CSV file in ``files`` (path, value).
+    """One row per data record of each lap CSV file in ``files`` (path, value).
 
     The header names each file's columns, so files whose columns come in a different order are read
     correctly; missing columns are NULL and unknown ones are ignored. Header-only files give nothing.
-    The header is parsed once per file and each data line once.
+    The header is parsed once per file and each data record once. The widest header, looked up first,
+    sets how many fields a record may have.
     """
-    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda l: l != F.lit(""))
+    header = F.regexp_extract("value", _RECORD, 0)
+    width = files.agg(F.max(F.size(F.split(header, ",")))).first()[0] or 1
+    lines = F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))
     with_lines = files.select("path", lines.alias("lines")).where(F.size("lines") > 1)
-    headed = with_lines.select("path", "lines", _parse_csv(F.get(F.col("lines"), 0)).alias("h"))
+    headed = with_lines.select("path", "lines", _parse_csv(F.get(F.col("lines"), 0), width).alias("h"))
     body = headed.select(
         "path",
-        _fields(F.col("h")).alias("header"),
+        _fields(F.col("h"), width).alias("header"),
         F.posexplode(F.slice(F.col("lines"), F.lit(2), F.size("lines") - 1)).alias("line_no", "line"),
     )
-    parsed = body.select("path", "header", "line_no", _parse_csv(F.col("line")).alias("p"))
-    fields = parsed.select("path", "header", "line_no", _fields(F.col("p")).alias("f"))
+    parsed = body.select("path", "header", "line_no", _parse_csv(F.col("line"), width).alias("p"))
+    fields = parsed.select("path", "header", "line_no", _fields(F.col("p"), width).alias("f"))
 
     def field(name: str, kind: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))

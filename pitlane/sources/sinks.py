@@ -119,19 +119,22 @@ def write_formatted_pits(pits: DataFrame, root: str) -> None:
     parquet_overwrite(pits, f"{root.rstrip('/')}/formatted/pitData", RACE_PARTITIONS)
 
 
-def clear_partitions(spark: SparkSession, table_path: str, keys: DataFrame, schema: StructType) -> int:
-    """Empties the given partitions of a partitioned Parquet table; returns how many.
+def clear_partitions(
+    spark: SparkSession, table_path: str, keys: DataFrame, schema: StructType, file_format: str = "parquet"
+) -> int:
+    """Empties the given partitions of a partitioned table; returns how many.
 
     Dynamic overwrite replaces only partitions that receive rows, so a partition whose recomputed
     content is empty is replaced explicitly with an empty file. ``keys`` holds the partition values
-    to empty; it is the set of races touched by one run, so it is collected as a short list.
+    to empty: those that hold rows and lost all of them in one run, a short list.
     """
     cols = keys.columns
     data_schema = StructType([f for f in schema.fields if f.name not in cols])
     n = 0
     for row in keys.distinct().collect():
         sub = "/".join(partition_dir_name(c, row[c]) for c in cols)
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{sub}")
+        empty = spark.createDataFrame([], data_schema).write.mode("overwrite").format(file_format)
+        (empty.option("header", "true") if file_format == "csv" else empty).save(f"{table_path.rstrip('/')}/{sub}")
         n += 1
     return n
 

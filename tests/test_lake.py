@@ -169,3 +169,65 @@ def test_incremental_refresh_ends_where_a_full_refresh_does(spark, data_root, tm
 def test_a_listed_file_must_exist(spark, tmp_root):
     with pytest.raises(AnalysisException):
         convert.convert_files(spark, tmp_root, ["raw/lapData/2024/monza/team/driver/laps.csv"])
+
+
+def test_wide_lap_files_and_line_breaks_in_text(spark, tmp_root):
+    extra = [f"x{i}" for i in range(70)]
+    _write(tmp_root, "raw/lapData/2022/c/t/d/laps.csv", ",".join([*extra, "LapNumber", "Team"]) + "\n" + "," * 70 + "3.0,A\n")
+    rows = [(2022, "monaco", "t", "e", 1.0, 1.0, 'a\nb, "c"\r\n\\', "0 days 00:01:33"), (2022, "monaco", "t", "e", 2.0, 1.0, '"', None)]
+    sinks.write_lap_csv(spark.createDataFrame(rows, LAP_COLUMNS), tmp_root)
+    back = lake.lap_rows_with_dimensions(lake.read_lap_csv(spark, tmp_root))
+    assert back.where("driverId = 'd'").select("LapNumber", "TeamName").collect() == [(3.0, "A")]
+    assert sorted(map(tuple, back.where("driverId = 'e'").select(*[c.split()[0] for c in LAP_COLUMNS.split(", ")]).collect())) == rows
+
+
+def test_a_file_that_lost_its_rows_empties_its_partition(spark, tmp_root):
+    _golden_raw_lake(tmp_root)
+    convert.convert_lake(spark, tmp_root)
+    changed = "raw/lapData/2023/harbour/blue/ada/laps.csv"
+    _write(tmp_root, changed, "LapNumber,Stint,Compound,LapTime\n")
+    convert.convert_files(spark, tmp_root, [changed])
+    left = lake.read_formatted_laps(spark, tmp_root)
+    assert left.where("year = 2023 and driverId = 'ada'").count() == 0
+    assert left.count() == len(GOLDEN_LAPS) - 1
+
+
+def test_refresh_after_changes_equals_a_fresh_lake(spark, data_root, tmp_root):
+    import datetime as dt
+
+    from pitlane.operators.stints import STINT_COLUMNS
+    from pitlane.plans import refresh
+    from pitlane.sources.tables import Feeds
+
+    f = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    calendar = f.calendar.where("year between 2022 and 2023 and race_round <= 2")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    documents = lambda root: rows(spark.read.text(refresh.published_path(root)))
+
+    def run(root, roster, payloads):
+        return rows(refresh.lake_refresh(spark, f.lap_feed, payloads, roster, calendar, root, dt.date(2024, 1, 1), reports=False))
+
+    first = run(f"{tmp_root}/a", f.roster, f.pit_payloads)
+    driver = first[0][STINT_COLUMNS.index("driver")]
+    roster = f.roster.withColumn("driverId", F.when(F.col("driverId") == driver, F.lit("corrected")).otherwise(F.col("driverId")))
+    payloads = f.pit_payloads.withColumn("payload", F.when(F.col("year") == 2023, F.lit("[]")).otherwise(F.col("payload")))
+    again = run(f"{tmp_root}/a", roster, payloads)
+    assert again == run(f"{tmp_root}/b", roster, payloads)
+    assert len(again) < len(first) and not any(driver in row for row in again)
+    assert documents(f"{tmp_root}/a") == documents(f"{tmp_root}/b")
+
+
+def test_incremental_refresh_takes_a_season_that_has_just_ended(spark, data_root, tmp_root):
+    import datetime as dt
+
+    from pitlane.plans import refresh
+    from pitlane.sources.tables import Feeds
+
+    f = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    years = lambda day: {
+        r.year for r in refresh.refresh_changed_races(
+            spark, f.lap_feed, f.pit_payloads, f.roster, f.calendar, tmp_root, day
+        ).select("year").distinct().collect()
+    }
+    assert years(dt.date(2023, 12, 31)) == {2022}
+    assert years(dt.date(2024, 1, 1)) == {2022, 2023}
