@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions import paths
-from pitlane.operators import analysis, forecast, ingest, quality, stints
+from pitlane.operators import analysis, forecast, ingest, quality, stints, timing
 from pitlane.plans import publish, refresh
 from pitlane.session import scratch_root
 from pitlane.sources import lake, sinks
@@ -27,6 +27,10 @@ def _laps(f: Feeds) -> DataFrame:
     return ingest.lap_ingest(f.lap_feed, f.roster, f.calendar)
 
 
+def _numbered_laps(f: Feeds, *extra: str) -> DataFrame:
+    return ingest.labelled_laps(f.lap_feed, f.roster, f.calendar, extra, numbered=True).drop("race_round")
+
+
 def _stops(f: Feeds) -> DataFrame:
     return ingest.pit_ingest(f.pit_payloads, f.calendar)
 
@@ -231,12 +235,33 @@ def fastest_stint_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stint_lap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last lap, lap counts and compounds of every stint."""
-    return analysis.stint_lap_ranges(_laps(Feeds(spark, data_dir)))
+    return analysis.stint_lap_ranges(_numbered_laps(Feeds(spark, data_dir)))
 
 
 def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares lap-time slope per lap of every race stint."""
-    return analysis.tyre_degradation(_laps(Feeds(spark, data_dir)))
+    return analysis.tyre_degradation(_numbered_laps(Feeds(spark, data_dir)))
+
+
+def sector_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and mean time of each driver in each of the three sectors of every race."""
+    f = Feeds(spark, data_dir)
+    return timing.sector_pace(ingest.labelled_laps(f.lap_feed, f.roster, f.calendar, timing.SECTOR_COLUMNS))
+
+
+def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result sheet of every race: finishing order, gaps, laps down and the tyres each car used."""
+    return timing.race_results(_numbered_laps(Feeds(spark, data_dir), "DriverNumber", "Time"))
+
+
+def race_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running order and time gaps of all cars at the end of every race lap."""
+    return timing.race_trace(_numbered_laps(Feeds(spark, data_dir), "DriverNumber", "Time"))
+
+
+def pit_lane_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spent in the pit lane and time lost by a stop at each circuit, over all races."""
+    return timing.pit_lane_loss(_numbered_laps(Feeds(spark, data_dir), "DriverNumber", "PitInTime", "PitOutTime"))
 
 
 def distinct_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,13 +273,13 @@ def distinct_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pit stops of drivers who have no race lap in that race."""
     f = Feeds(spark, data_dir)
-    return quality.orphan_stops(_stops(f), _laps(f))
+    return quality.orphan_stops(_stops(f), ingest.drivers_with_laps(f.lap_feed, f.roster, f.calendar))
 
 
 def stint_pit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed's stint numbers agree with each driver's pit stops in each race."""
     f = Feeds(spark, data_dir)
-    return quality.stint_pit_consistency(_laps(f), _stops(f))
+    return quality.stint_pit_consistency(_numbered_laps(f), _stops(f))
 
 
 def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +469,7 @@ FROM d
 
 
 def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lap times of each season's last race predicted by a model trained on the other races."""
+    """Lap times of the latest season predicted by a model trained on the seasons before."""
     f = Feeds(spark, data_dir)
     laps = ingest.labelled_laps(f.lap_feed, f.roster, f.calendar, extra=["TyreLife"]).drop("race_round")
     return forecast.lap_time_forecast(laps, f.calendar)

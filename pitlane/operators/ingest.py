@@ -111,7 +111,7 @@ def race_session_filter(lap_feed: DataFrame) -> DataFrame:
 CAR_IN_RACE = ["year", "race_round", "DriverNumber"]
 
 
-def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
+def _current_version(feed: DataFrame, key: list[str], keep: list[str], numbered: bool = False) -> DataFrame:
     """One row per lap: the latest delivery (then greatest LapTime, Stint, Compound; NULL lowest).
 
     Rows without a lap number cannot be matched to a lap, so each distinct one is kept; exact copies
@@ -120,17 +120,20 @@ def _current_version(feed: DataFrame, key: list[str], keep: list[str]) -> DataFr
     (ingested_at, LapTime, ...) picks the current version. The aggregate is mergeable, so Spark
     combines deliveries map-side before the shuffle: a lap delivered a million times leaves each
     task as one row, and the shuffle is keyed by lap, not by car or race.
+
+    With ``numbered``, rows without a lap number are left out. Only they are told apart by their whole
+    content, so the scan then reads no more than the key, the ordering and the returned columns.
     """
-    everything = [c for c in feed.columns if c not in key]
-    orphan = F.when(F.col("LapNumber").isNull(), F.struct(*everything)).alias("_row")
+    if numbered:
+        feed, groups = feed.where(F.col("LapNumber").isNotNull()), key
+    else:
+        everything = [c for c in feed.columns if c not in key]
+        groups = [*key, F.when(F.col("LapNumber").isNull(), F.struct(*everything)).alias("_row")]
     # only the returned columns follow the ordering columns: remaining ties give identical rows,
     # and the aggregation buffer (what crosses the shuffle) stays as narrow as the result
     first = ["ingested_at", "LapTime", "Stint", "Compound"]
     ranked = first + [c for c in keep if c not in first]
-    picked = (
-        feed.groupBy(*key, orphan)
-        .agg(F.max(F.struct(*ranked)).alias("_v"))
-    )
+    picked = feed.groupBy(*groups).agg(F.max(F.struct(*ranked)).alias("_v"))
     return picked.select(*key, *[F.col(f"_v.{c}").alias(c) for c in keep if c not in key])
 
 
@@ -144,11 +147,13 @@ def lap_feed_current(lap_feed: DataFrame) -> DataFrame:
     )
 
 
-def labelled_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame, extra: list[str] = ()) -> DataFrame:
+def labelled_laps(
+    lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame, extra: list[str] = (), numbered: bool = False
+) -> DataFrame:
     """Current race laps labelled with circuit, team and driver; keeps race_round for joins.
 
     Laps of races missing from the calendar, of car numbers missing from the roster, or of numbers
-    the roster lists for two drivers are dropped.
+    the roster lists for two drivers are dropped; with ``numbered``, laps without a lap number too.
     """
     race = lap_feed.where(F.col("session") == RACE_SESSION)
     # the feed's display column `Team` would clash with the roster key `team` (names are case-blind)
@@ -159,7 +164,7 @@ def labelled_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame, e
     # before the shuffle and a busy car is spread over its laps. The (small) race entries are then
     # shuffled to the laps' car key and hashed per task, so the lap side is never broadcast,
     # whatever the size estimates say.
-    current = _current_version(race.drop("session"), key, keep)
+    current = _current_version(race.drop("session"), key, keep, numbered)
     labelled = current.join(race_entries(calendar, roster).hint("shuffle_hash"), CAR_IN_RACE)
     return labelled.select(
         "year", "race_round", "circuit", "team", "driverId", *LAP_COLUMNS, *[c for c in extra]
@@ -171,6 +176,12 @@ def lap_ingest(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> D
     return labelled_laps(lap_feed, roster, calendar).drop("race_round")
 
 
+def drivers_with_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(year, circuit, driverId) of everyone with a race lap, from the feed's distinct cars."""
+    cars = lap_feed.where(F.col("session") == RACE_SESSION).select(*CAR_IN_RACE).distinct()
+    return cars.join(race_entries(calendar, roster), CAR_IN_RACE).select("year", "circuit", "driverId")
+
+
 def driver_filter(table: DataFrame, driver: str, column: str = "driverId") -> DataFrame:
     """Rows of one driver; the id is compared as a bound value (quotes are ordinary characters)."""
     return table.where(F.col(column) == F.lit(driver))
@@ -248,13 +259,26 @@ def parsed_payload(payload: Column) -> Column:
     return F.from_json(payload, PIT_PAYLOAD, {"mode": "PERMISSIVE"})
 
 
+def is_json_list(payload: Column) -> Column:
+    """Whether the text is one JSON list and nothing else.
+
+    The JSON functions stop reading where the first value ends. So the text is also read as the only
+    element of a list, and as the first of two: text after the value breaks one of them.
+    """
+
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), payload, F.lit(end)))
+
+    whole = F.json_array_length(payload).isNotNull() & (elements("]") == 1) & (elements(",0]") == 2)
+    return F.coalesce(whole, F.lit(False))
+
+
 def payload_stops(payload: Column) -> Column:
     """The stop list of the payload's first element; NULL when missing or unparseable.
 
     Only a JSON list counts: the JSON reader would otherwise wrap a lone object into a list.
     """
-    is_list = F.json_array_length(payload).isNotNull()
-    return F.when(is_list, F.get(parsed_payload(payload), 0).getField("PitStops"))
+    return F.when(is_json_list(payload), F.get(parsed_payload(payload), 0).getField("PitStops"))
 
 
 def payload_stop_count(payload: Column) -> Column:
@@ -307,25 +331,33 @@ GROUP BY year, race_round, DriverNumber
 HAVING count(*) = 1
 """
 
-LAP_INGEST_WITH_ROUND_SQL = f"""
+
+def labelled_laps_sql(*extra: str) -> str:
+    """Current race laps with their labels, and the feed columns named."""
+    more = [c for c in extra if c != "DriverNumber"]
+    columns = ", ".join(["year", "race_round", "DriverNumber", "LapNumber", "Stint", "Compound", "LapTime", *more])
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["ingested_at", "LapTime", "Stint", "Compound", *more])
+    return f"""
 WITH race AS (SELECT DISTINCT * FROM lap_feed WHERE session = 'Race'),
 numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY year, race_round, DriverNumber, LapNumber
-                               ORDER BY ingested_at DESC, LapTime DESC NULLS LAST, Stint DESC NULLS LAST,
-                                        Compound DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY year, race_round, DriverNumber, LapNumber ORDER BY {order}) AS rn
   FROM race WHERE LapNumber IS NOT NULL
 ),
 cur AS (
-  SELECT year, race_round, DriverNumber, LapNumber, Stint, Compound, LapTime FROM numbered WHERE rn = 1
+  SELECT {columns} FROM numbered WHERE rn = 1
   UNION ALL
-  SELECT year, race_round, DriverNumber, LapNumber, Stint, Compound, LapTime FROM race WHERE LapNumber IS NULL
+  SELECT {columns} FROM race WHERE LapNumber IS NULL
 )
 SELECT c.year, c.race_round, cal.circuit, r.team, r.driverId, c.LapNumber, c.Stint, c.Compound, c.LapTime
+       {"".join(f", c.{c}" for c in extra)}
 FROM cur c
 JOIN ({CALENDAR_RACES_SQL}) cal ON cal.year = c.year AND cal.race_round = c.race_round
 JOIN ({RESOLVED_ROSTER_SQL}) r ON r.year = c.year AND r.race_round = c.race_round AND r.DriverNumber = c.DriverNumber
 """
 
+
+LAP_INGEST_WITH_ROUND_SQL = labelled_laps_sql()
+
 LAP_INGEST_SQL = f"""
 SELECT year, circuit, team, driverId, LapNumber, Stint, Compound, LapTime FROM ({LAP_INGEST_WITH_ROUND_SQL})
 """

@@ -89,6 +89,20 @@ def test_payload_flags(spark):
     assert ingest.latest_stops(lone_object).count() == 0
 
 
+def test_only_a_whole_json_list_counts(spark):
+    texts = {"[]": True, ' [{"a": [1]}] ': True, "[1] x": False, "[1],[2]": False, "[1]] [": False, "[1],0] x": False, "{}": False, "": False}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "payload string")
+    got = {r[0]: r[1] for r in df.select("payload", ingest.is_json_list(df.payload)).collect()}
+    assert got == texts | {None: False}
+
+
+def test_every_copy_of_a_row_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_AT_ONCE", 3)
+    rows = [(2024, 1, "Race", "7", "junk", 2.0, 1.0, "SOFT", T0)] * 7
+    reasons = [r.reason for r in quality.lap_feed_validation(_feed(spark, rows), _roster(spark), _cal(spark)).collect()]
+    assert sorted(reasons) == ["bad_lap_time"] + ["duplicate"] * 6
+
+
 def test_quarantine_tables_split_the_feed(spark, tmp_root):
     ok = (2024, 1, "Race", "7", "0 days 00:01:30.000000", 1.0, 1.0, "SOFT", T0)
     rows = [ok, ok, (2024, 1, "Race", "7", "junk", 2.0, 1.0, "SOFT", T0), (2024, 1, "Race", "7", None, 3.0, 1.0, "SOFT", T0)]

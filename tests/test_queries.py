@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_bag, duck_rows
 from pitlane import jobs
-from pitlane.operators import analysis, ingest, quality, stints
+from pitlane.operators import analysis, ingest, quality, stints, timing
 from pitlane.plans import publish
 
 CASES = {
@@ -37,6 +37,10 @@ CASES = {
     "fastest_stint_per_race": analysis.FASTEST_STINT_PER_RACE_SQL,
     "stint_lap_ranges": analysis.STINT_LAP_RANGES_SQL,
     "tyre_degradation": analysis.TYRE_DEGRADATION_SQL,
+    "sector_pace": timing.SECTOR_PACE_SQL,
+    "race_results": timing.RACE_RESULTS_SQL,
+    "race_trace": timing.RACE_TRACE_SQL,
+    "pit_lane_loss": timing.PIT_LANE_LOSS_SQL,
     "orphan_stops": quality.ORPHAN_STOPS_SQL,
     "stint_pit_consistency": quality.STINT_PIT_CONSISTENCY_SQL,
     "roster_conflicts": quality.ROSTER_CONFLICTS_SQL,

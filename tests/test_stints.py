@@ -102,6 +102,14 @@ def test_plan_has_no_python_and_scans_each_table_once(spark, data_root):
     assert plan.count("pit_payloads.parquet") == 1
 
 
+def test_numbered_laps_scan_only_the_columns_in_use(spark, data_root):
+    from pitlane import jobs
+
+    plan = jobs.tyre_degradation(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "lap_feed.parquet" in line)
+    assert "LapTime" in scan and "Sector1Time" not in scan and "TrackStatus" not in scan
+
+
 def test_plan_combines_map_side_and_hashes_the_dimension_side(spark, data_root):
     from pitlane.operators import ingest
     from pitlane.sources.tables import Feeds
