@@ -7,53 +7,41 @@ same in both, and an unseen form of a toxic word is still recognised by its stem
 from the difference of its two log-likelihoods, divided by its number of words. Small differences of single
 words are left out: they come from spelling and language, and would add up in ordinary text.
 
-Every labelled document is counted. Tasks get the sequences that make up at least ``min_share`` of a class,
-at most ``2 / min_share`` however large the corpus is; the others score by their context alone. Only the
-curve from differences to probabilities is fitted on a sample, of about ``curve_docs`` labelled documents.
+Every labelled document is counted, and every counted sequence has its say, however large the corpus is: the
+sequences stay in a table, and words are scored by joins with it. Only the curve from differences to
+probabilities is fitted on a sample, of about ``curve_docs`` labelled documents.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import documents, held_out, staged
-from pitlane.llm.wordscores import StretchScores, counted_words
+from pitlane.llm.wordscores import UNIT, WordScorer, counted_words, in_units, looked_up
 from pitlane.sources.tables import read_table
 
 ORDER = 5
 DISCOUNT = 0.75
-MIN_SHARE = 2e-6
 CURVE_DOCS = 20_000
 TOXIC_FROM = 0.3
 #: Log-likelihood difference that a word may have by the chances of its spelling; only what exceeds it counts.
 SPELLING_NATS = 5.0
+#: All sequences of a word.
+CUT = f"transform(sequence(1, length(word) + 1), at -> substring(concat('{'^' * (ORDER - 1)}', word, '$'), at, {ORDER}))"
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Log-likelihood ratios (toxic to ordinary) of sequences and, for those not kept, of their contexts."""
+    """Evidence of words (none if there was nothing to learn from), and the curve from evidence to probability."""
 
-    sequences: dict[str, float]
-    contexts: dict[str, float]
+    words: WordScorer | None
     slope: float = 0.0
     offset: float = -30.0
 
-    def word_scores(self, word: str) -> tuple[float]:
-        padded = "^" * (ORDER - 1) + word + "$"
-        total = 0.0
-        for at in range(len(word) + 1):
-            ratio = self.sequences.get(padded[at : at + ORDER])
-            total += self.contexts.get(padded[at : at + ORDER - 1], 0.0) if ratio is None else ratio
-        return (math.copysign(max(abs(total) - SPELLING_NATS, 0.0), total),)
-
 
 def _shared_backoff(sequences: DataFrame) -> DataFrame:
     """Probability ``p`` of the last character of every ``tail`` (ORDER - 1 characters) from continuation counts."""
@@ -75,15 +63,12 @@ def _shared_backoff(sequences: DataFrame) -> DataFrame:
     return lower
 
 
-def learn_sequences(labelled: DataFrame, min_share: float = MIN_SHARE) -> ToxicityModel:
+def learn_sequences(labelled: DataFrame) -> ToxicityModel:
     """Count the letter sequences of labelled documents (``text``, ``toxic`` 0 or 1)."""
     words = staged(counted_words(labelled.filter("toxic is not null"), F.col("text"), "toxic"), "toxicity-words")
-    cut = F.expr(
-        f"transform(sequence(1, length(word) + 1), at -> substring(concat('{'^' * (ORDER - 1)}', word, '$'), at, {ORDER}))"
-    )
     toxic = F.col("toxic") == 1
     sequences = staged(
-        words.select("toxic", "n", F.explode(cut).alias("seq"))
+        words.select("toxic", "n", F.explode(F.expr(CUT)).alias("seq"))
         .groupBy("seq")
         .agg(
             F.coalesce(F.sum(F.when(toxic, F.col("n"))), F.lit(0)).alias("t"),
@@ -93,7 +78,7 @@ def learn_sequences(labelled: DataFrame, min_share: float = MIN_SHARE) -> Toxici
     )
     all_t, all_o = sequences.agg(F.sum("t"), F.sum("o")).first()
     if not all_t or not all_o:
-        return ToxicityModel({}, {})
+        return ToxicityModel(None)
     contexts = sequences.groupBy(F.substring("seq", 1, ORDER - 1).alias("context")).agg(
         *[f(c).alias(n) for c in ("t", "o") for f, n in ((F.sum, f"all_{c}"), (lambda x: F.count_if(F.col(x) > 0), f"kinds_{c}"))]
     )
@@ -101,8 +86,7 @@ def learn_sequences(labelled: DataFrame, min_share: float = MIN_SHARE) -> Toxici
         left = F.col(f"kinds_{c}") * DISCOUNT / F.col(f"all_{c}")
         contexts = contexts.withColumn(f"left_{c}", F.when(F.col(f"all_{c}") > 0, left).otherwise(1.0))
     contexts = staged(contexts, "toxicity-contexts")
-    kept = sequences.filter((F.col("t") >= min_share * all_t) | (F.col("o") >= min_share * all_o))
-    kept = kept.join(contexts, F.substring("seq", 1, ORDER - 1) == F.col("context")).join(
+    seen = sequences.join(contexts, F.substring("seq", 1, ORDER - 1) == F.col("context")).join(
         _shared_backoff(sequences), F.substring("seq", 2, ORDER - 1) == F.col("tail")
     )
 
@@ -110,16 +94,20 @@ def learn_sequences(labelled: DataFrame, min_share: float = MIN_SHARE) -> Toxici
         own = F.when(F.col(c) > 0, (F.col(c) - DISCOUNT) / F.col(f"all_{c}")).otherwise(0.0)
         return F.log(own + F.col(f"left_{c}") * F.col("p"))
 
-    large = contexts.filter((F.col("all_t") >= min_share * all_t) | (F.col("all_o") >= min_share * all_o))
-    return ToxicityModel(
-        dict(kept.select("seq", likelihood("t") - likelihood("o")).toPandas().itertuples(index=False, name=None)),
-        dict(large.select("context", F.log(F.col("left_t") / F.col("left_o"))).toPandas().itertuples(index=False, name=None)),
-    )
+    # log-likelihood ratios, toxic to ordinary, of the sequences and, for those never seen, of their contexts
+    ratios = seen.select("seq", in_units(likelihood("t") - likelihood("o")).alias("ratio"))
+    ratios = looked_up(staged(ratios, "toxicity-ratios"))
+    unseen = contexts.select("context", in_units(F.log(F.col("left_t") / F.col("left_o"))).alias("unseen"))
+    unseen = looked_up(staged(unseen, "toxicity-unseen"))
 
+    def score_words(words: DataFrame) -> DataFrame:
+        parts = words.select("word", F.explode(F.expr(CUT)).alias("seq")).join(ratios, "seq", "left")
+        parts = parts.join(unseen, F.substring("seq", 1, ORDER - 1) == F.col("context"), "left")
+        total = parts.groupBy("word").agg(F.sum(F.coalesce("ratio", "unseen", F.lit(0))).alias("total"))
+        beyond = F.greatest(F.abs("total") - int(SPELLING_NATS / UNIT), F.lit(0))
+        return total.select("word", F.array(F.when(F.col("total") < 0, -beyond).otherwise(beyond)).alias("scores"))
 
-@lru_cache(maxsize=1)
-def _scores(model: ToxicityModel) -> StretchScores:
-    return StretchScores(model.word_scores, 1)
+    return ToxicityModel(WordScorer(words, score_words, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -129,21 +117,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     columns with those names are replaced; all others are kept.
     """
     docs = docs.drop("evidence", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        scores = _scores(model)
-        for batch in batches:
-            totals = np.array([scores.total(t.as_py()) for t in batch.column(text_col)]).reshape(-1, 2)
-            evidence = totals[:, 0] / np.maximum(totals[:, 1], 1)
-            sure = 1 / (1 + np.exp(-np.clip(model.slope * evidence + model.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(evidence), pa.array(sure)], names=[*batch.schema.names, "evidence", "score"]
-            )
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + ["evidence double, score double"])
-    return docs.mapInArrow(score, schema)
+    names, evidence = docs.columns, F.lit(0.0)
+    if model.words:
+        docs = model.words.add_totals(docs, text_col)
+        evidence = F.get("_totals", F.lit(0)) * UNIT / F.greatest("_words", F.lit(1))
+    docs = docs.select(*names, evidence.alias("evidence"))
+    certain = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("evidence") * model.slope + model.offset))
+    return docs.withColumn("score", 1 / (1 + F.exp(-certain)))
 
 
 def fit_curve(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
@@ -164,10 +144,10 @@ def fit_curve(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     return replace(model, slope=float(weights[0] / spread), offset=float(weights[1]))
 
 
-def learn_toxicity(labelled: DataFrame, min_share: float = MIN_SHARE, curve_docs: int = CURVE_DOCS) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, curve_docs: int = CURVE_DOCS) -> ToxicityModel:
     """The model of labelled documents (``doc_id``, ``text``, ``toxic``); rows without text or label are left out."""
     labelled = labelled.filter("text is not null and toxic is not null")
-    model = learn_sequences(labelled, min_share)
+    model = learn_sequences(labelled)
     share = min(1.0, curve_docs / max(1, labelled.select("toxic").count()))
     picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 34) < int(share * 2**30)
     return fit_curve(model, labelled.filter(picked).select("text", "toxic"))

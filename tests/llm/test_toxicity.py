@@ -3,7 +3,7 @@ import random
 from corpus import frame, rows_of
 from pyspark.sql import functions as F
 
-from pitlane.llm.toxicity import learn_toxicity, score_toxicity
+from pitlane.llm.toxicity import learn_sequences, learn_toxicity, score_toxicity
 
 
 def corpus(seed, n):
@@ -44,3 +44,12 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     docs = frame(spark, rows_of(["some words"]))
     assert score_toxicity(docs, model).first().score < 0.01
     assert score_toxicity(docs.filter("false"), model).count() == 0
+
+
+def test_rare_insults_count_in_large_corpora(spark):
+    # the invented insult is one word in 110,000 of the toxic texts, which share all others with the ordinary ones
+    usual = "lami toren sala mito " * 2500
+    texts = [usual] * 420 + [usual + " zwyxqu"] * 20
+    model = learn_sequences(labelled(spark, texts, [0] * 220 + [1] * 220))
+    got = score_toxicity(frame(spark, rows_of(["zwyxqu", "lami"])), model).orderBy("doc_id").collect()
+    assert got[0].evidence > 0 == got[1].evidence
