@@ -1,92 +1,78 @@
 """Language identification by word frequency, backing off to character n-grams.
 
-A word that the training documents use often is scored by its log frequency in each language. Any other
-word is scored by its character n-grams: the longest length of which at least one n-gram is known counts,
-down to single letters. A document gets the language with the highest mean score of its words.
+A word that the training documents use is scored by its log frequency in each language. Any other word is
+scored by its character n-grams: the longest length of which at least one n-gram is known counts, down to
+single letters. A document gets the language with the highest mean score of its words.
 
-All labelled documents are counted. The model keeps the words and n-grams that make up at least
-``min_share`` of a language, so it has at most ``(1 + NGRAM) / min_share`` entries per language however
-large the corpus is; rarer words are what the backoff is for.
+All labelled documents are counted, and all their words and n-grams are known, however large the corpus is:
+they stay in tables, and words are scored by joins with them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import documents, held_out, staged
-from pitlane.llm.wordscores import StretchScores, counted_words
+from pitlane.llm.wordscores import UNIT, WordScorer, counted_words, in_units, looked_up
 
 NGRAM = 4
-MIN_SHARE = 1e-5
 UNKNOWN = "und"
 #: Occurrences that an entry unseen in one language is taken to have there.
 UNSEEN = 0.5
+#: All n-grams of a word.
+GRAMS = f"""flatten(transform(sequence(1, {NGRAM}), size ->
+    transform(sequence(1, greatest(1, length(word) + 3 - size)), at -> substring(concat('^', word, '$'), at, size))))"""
 
 
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Log frequencies per language of words (key 0) and of character n-grams (key: their length)."""
-
-    def __init__(self, languages: list[str], entries: dict[int, dict[str, list[float]]]):
-        self.languages = languages
-        self.entries = entries
-        self.nothing = [0.0] * len(languages)
-
-    def word_scores(self, word: str) -> list[float] | np.ndarray:
-        known = self.entries[0].get(word)
-        if known is not None:
-            return known
-        padded = f"^{word}$"
-        for n in range(NGRAM, 0, -1):
-            table = self.entries[n]
-            found = [table[g] for g in (padded[i : i + n] for i in range(len(padded) - n + 1)) if g in table]
-            if found:
-                return [sum(column) / len(found) for column in zip(*found)]
-        return self.nothing
-
-
-def _log_frequencies(counts: DataFrame, languages: list[str], min_share: float) -> dict[int, dict[str, list[float]]]:
-    """Bounded tables from counts ``n`` by ``lang``, ``size`` (n-gram length, 0 for words) and ``entry``."""
+    """The languages seen, by code point, and the scores of words in each (none without languages)."""
+
+    languages: list[str]
+    words: WordScorer | None
+
+
+def _log_frequencies(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """Log frequency of each ``entry`` in every language, from counts ``n`` by ``lang`` and ``entry``.
+
+    Frequencies are among entries of the same ``size``.
+    """
     totals = {(r.lang, r["size"]): r.n for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
-    floor = F.lit(None)
-    for (lang, size), n in totals.items():
-        floor = F.when((F.col("lang") == lang) & (F.col("size") == size), n * min_share).otherwise(floor)
-    rows = counts.filter(F.col("n") >= floor)
-    entries: dict[int, dict[str, list[float]]] = {n: {} for n in range(NGRAM + 1)}
-    at = {lang: i for i, lang in enumerate(languages)}
-    for lang, size, entry, n in rows.select("lang", "size", "entry", "n").collect():
-        row = entries[size].get(entry)
-        if row is None:
-            row = entries[size][entry] = [math.log(UNSEEN / (totals.get((x, size), 0) + 1)) for x in languages]
-        row[at[lang]] = math.log(n / (totals[lang, size] + 1))
-    return entries
-
-
-def learn_languages(labelled: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
+    scores = []
+    for lang in languages:
+        total = F.get(F.array(*[F.lit(totals.get((lang, size), 0) + 1) for size in range(NGRAM + 1)]), F.col("size"))
+        n = F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(UNSEEN))
+        scores.append(in_units(F.log(n / total)))
+    return counts.groupBy("entry", "size").agg(F.array(*scores).alias("scores"))
+
+
+def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Count words and n-grams of labelled documents (``text``, ``lang``); rows without either are left out."""
     labelled = labelled.filter("text is not null and lang is not null")
     words = staged(counted_words(labelled, F.col("text"), "lang"), "language-words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
-    grams = F.expr(
-        f"""flatten(transform(sequence(1, {NGRAM}), size ->
-            transform(sequence(1, greatest(1, length(word) + 3 - size)), at -> substring(concat('^', word, '$'), at, size))))"""
-    )
-    ngrams = words.select("lang", "n", F.explode(grams).alias("entry")).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
-    counts = words.select("lang", F.lit(0).alias("size"), F.col("word").alias("entry"), "n").unionByName(
-        staged(ngrams.withColumn("size", F.length("entry")), "language-ngrams").select("lang", "size", "entry", "n")
-    )
-    return LanguageModel(languages, _log_frequencies(counts, languages, min_share))
-
-
-@lru_cache(maxsize=1)
-def _scores(model: LanguageModel) -> StretchScores:
-    return StretchScores(model.word_scores, len(model.languages))
+    if not languages:
+        return LanguageModel([], None)
+    grams = words.select("lang", "n", F.explode(F.expr(GRAMS)).alias("entry")).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
+    grams = staged(grams.withColumn("size", F.length("entry")), "language-ngrams")
+    grams = looked_up(staged(_log_frequencies(grams, languages), "ngram-scores"), len(languages))
+    known = _log_frequencies(words.select("lang", "n", F.col("word").alias("entry"), F.lit(0).alias("size")), languages)
+    known = staged(known.select(F.col("entry").alias("word"), "scores"), "word-scores")
+    each = range(len(languages))
+
+    def score_words(words: DataFrame) -> DataFrame:
+        found = staged(words.join(known, "word", "left"), "known-words")
+        parts = found.filter("scores is null").select("word", F.explode(F.expr(GRAMS)).alias("entry"))
+        means = F.array(*[F.round(F.avg(F.get("scores", F.lit(i)))).cast("bigint") for i in each])
+        by_size = parts.join(grams, "entry").groupBy("word", "size").agg(means.alias("means"))
+        longest = by_size.groupBy("word").agg(F.max_by("means", "size").alias("means"))
+        nothing = F.array(*[F.lit(0).cast("bigint") for _ in each])
+        return found.join(longest, "word", "left").select("word", F.coalesce("scores", "means", nothing).alias("scores"))
+
+    return LanguageModel(languages, WordScorer(words, score_words, len(languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -97,30 +83,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     named ``lang_pred`` or ``score`` are replaced; all others are kept.
     """
     docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _scores(shared.value)
-        languages = shared.value.languages
-        for batch in batches:
-            found, sure = [], []
-            for text in batch.column(text_col):
-                *total, n = scores.total(text.as_py())
-                if not n or not languages:
-                    found.append(UNKNOWN)
-                    sure.append(0.0)
-                    continue
-                mean = np.array(total) / n
-                best = int(mean.argmax())
-                found.append(languages[best])
-                sure.append(float(1 / np.exp(mean - mean[best]).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.string()), pa.array(sure, pa.float64())],
-                names=[*batch.schema.names, "lang_pred", "score"],
-            )
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + ["lang_pred string, score double"])
-    return docs.mapInArrow(identify, schema)
+    names = docs.columns
+    if not model.words:
+        return docs.select(*names, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    docs = model.words.add_totals(docs, text_col)
+    best = F.array_max("_totals")
+    found = F.get(F.array(*map(F.lit, model.languages)), (F.array_position("_totals", best) - 1).cast("int"))
+    others = F.transform("_totals", lambda total: F.exp((total - best) * UNIT / F.col("_words")))
+    sure = 1 / F.aggregate(others, F.lit(0.0), lambda a, b: a + b)
+    some = F.col("_words") > 0
+    return docs.select(
+        *names, F.when(some, found).otherwise(UNKNOWN).alias("lang_pred"), F.when(some, sure).otherwise(0.0).alias("score")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

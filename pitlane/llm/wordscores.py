@@ -8,7 +8,7 @@ get the same scores. Scores are whole numbers of ``UNIT``, so sums don't depend
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.tables import staged
 
-#: Stretches between white space whose scores a worker keeps.
-KEPT_STRETCHES = 400_000
 FREQUENT = 5e-6
 UNIT = 1e-6
 #: Numbers in a table that is sent to every task rather than shuffled together with all parts of all words.
@@ -95,32 +93,3 @@ class WordScorer:
             .groupBy("_text").agg(sums.alias("_totals"), F.sum("_words").alias("_words"))
         )
         return docs.join(staged(totals, "text-scores"), digest == F.col("_text"), "left").drop("_text")
-
-
-class StretchScores(dict):
-    """Rows of scores by stretch of text between white space; each is computed when first met."""
-
-    def __init__(self, word_scores: Callable[[str], Sequence[float]], width: int):
-        super().__init__()
-        self.word_scores = word_scores
-        self.rows = np.zeros((1 << 16, width + 1))
-
-    def __missing__(self, stretch: str) -> int:
-        at = len(self)
-        if at == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        row = self.rows[at]
-        row[:] = 0
-        for word in _LETTERS.findall(stretch.lower()):
-            if any(map(str.isalpha, word)):
-                row[:-1] += self.word_scores(word)
-                row[-1] += 1
-        self[stretch] = at
-        return at
-
-    def total(self, text: str | None) -> np.ndarray:
-        """Summed scores of a text's words, and last the number of words."""
-        if len(self) > KEPT_STRETCHES:
-            self.clear()
-        at = list(map(self.__getitem__, (text or "").split()))
-        return self.rows[at].sum(axis=0)

@@ -44,3 +44,11 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     model = learn_languages(empty)
     assert identify_languages(empty, model).count() == 0
     assert [r.lang_pred for r in identify_languages(frame(spark, rows_of(["some words"])), model).collect()] == ["und"]
+
+
+def test_rare_words_count_by_their_frequency(spark):
+    # "mokara" is a word of aa only, though most of its letters are usual in bb; it is one word in 300,000
+    texts = ["lumo kesi " * 75000 + "mokara", "mokari " * 150000]
+    model = learn_languages(frame(spark, rows_of(texts, ["aa", "bb"])))
+    got = identify_languages(frame(spark, rows_of(["mokara"])), model).first()
+    assert got.lang_pred == "aa"
