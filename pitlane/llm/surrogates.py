@@ -3,13 +3,16 @@
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses and names after a form of address.
 The same person, number or address gets the same surrogate throughout the corpus, however it is spaced or
 capitalised, and different ones get different surrogates. Surrogates come from a keyed hash; each is checked
-against all others and against all originals, and drawn again if it is taken.
+against all others and against all originals, and drawn again if it is taken. What still waits after a few
+draws gets a longer surrogate, so there are enough for any number of entities.
 
 Everything is a column expression. Only documents that hold personal data are shuffled.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,11 @@ ENTITY = "|".join([
     rf"(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'’-]+",
 ])
 #: First and last letter of the alphabets that surrogates are written in, besides digits.
-ALPHABETS = ("az", "àö", "ая", "αω")
-MAX_DRAWS = 64
+ALPHABETS = ("az", "àö", "ая", "αω", "աֆ")
+#: Alphabets for the other letters of a script; Latin ones stand for those of all further scripts.
+SCRIPTS = {"Cyrillic": "ая", "Greek": "αω", "Armenian": "աֆ", "Alphabetic": "az"}
+#: Draws of the original's length; each later one is a character longer.
+SHORT_DRAWS = 6
 
 
 def _kind(found: str) -> Column:
@@ -48,18 +54,26 @@ def _surrogate(key: str, draw: int) -> Column:
     """
     secret = key.replace("\\", "\\\\").replace("'", "\\'")
     number = f"cast(conv(substring(sha2(concat_ws(':', '{secret}', '{draw}', at, who), 256), 1, 12), 16, 10) as bigint)"
+    ranges = [(f"c between '{a}' and '{z}'", a, z) for a, z in ALPHABETS]
+    ranges += [(f"c rlike '\\\\p{{Is{script}}}'", a, z) for script, (a, z) in SCRIPTS.items()]
     letters = " ".join(
-        f"when c between '{a}' and '{z}' then "
-        f"decode(unhex(lpad(hex({ord(a)} + {number} % {ord(z) - ord(a) + 1}), 4, '0')), 'UTF-16BE')"
-        for a, z in ALPHABETS
+        f"when {test} then decode(unhex(lpad(hex({ord(a)} + {number} % {ord(z) - ord(a) + 1}), 4, '0')), 'UTF-16BE')"
+        for test, a, z in ranges
+    )
+    # more characters like the first, or letters if it is a sign
+    more = max(0, draw + 1 - SHORT_DRAWS)
+    like = "if(substring(who, 1, 1) rlike '[\\\\p{L}0-9]', substring(who, 1, 1), 'a')"
+    model = f"concat(substring(who, 1, 1), repeat({like}, {more}), substring(who, 2))"
+    last = (
+        f"length(who) + {more} - if(kind = 'email', length(substring_index(who, '.', -1)), "
+        "if(kind = 'name' and right(who, 1) in ('a', 'а'), 1, 0))"
     )
-    last = "length(who) - if(kind = 'email', length(substring_index(who, '.', -1)), if(kind = 'name' and right(who, 1) in ('a', 'а'), 1, 0))"
     first = "if(kind in ('phone', 'card'), 1, 0)"
     scrambled = (
-        f"array_join(transform(split(who, ''), (c, at) -> case when at < {first} or at >= {last} then c "
+        f"array_join(transform(split({model}, ''), (c, at) -> case when at < {first} or at >= {last} then c "
         f"when c between '0' and '9' then cast({number} % 10 as string) {letters} else c end), '')"
     )
-    address = f"array_join(transform(sequence(1, 4), at -> cast(1 + {number} % 254 as string)), '.')"
+    address = f"array_join(transform(sequence(1, 4), at -> cast(1 + {number} % {999 if more else 254} as string)), '.')"
     return F.expr(f"if(kind = 'ip', {address}, {scrambled})")
 
 
@@ -67,7 +81,7 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``who`` and ``stand_in``: no two alike, and none that is somebody else in the corpus."""
     taken, waiting = None, entities
     originals = entities.select("kind", F.col("who").alias("stand_in"))
-    for draw in range(MAX_DRAWS):
+    for draw in count():
         drawn = waiting.withColumn("stand_in", _surrogate(key, draw))
         free = drawn.join(originals, ["kind", "stand_in"], "left_anti")
         if taken is not None:
@@ -77,7 +91,6 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         waiting = staged(waiting.join(given, ["kind", "who"], "left_anti"), "entities")
         if waiting.isEmpty():
             return taken
-    raise ValueError("too many entities of one format to tell them apart by surrogates")
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,13 +113,18 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     plain = F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("found", r"[^\d]", "")).otherwise(F.lower("found"))
     found = staged(found.withColumn("who", plain), "personal-data")
     surrogates = _distinct_surrogates(found.select("kind", "who").distinct(), key)
-    # letters and digits of the surrogate are put in the places of the original's, with its capitals
+    # letters and digits of the surrogate are put in the places of the original's, with its capitals; what a longer
+    # one has besides follows the first character, or the last digit
     filled = F.expr(
-        r"""if(kind = 'ip', stand_in, array_join(transform(split(found, ''), (c, at) -> case
-            when kind in ('phone', 'card') and c not between '0' and '9' then c
-            when kind in ('phone', 'card') then substring(stand_in, length(regexp_replace(substring(found, 1, at + 1), '[^0-9]', '')), 1)
-            when c <> lower(c) then upper(substring(stand_in, at + 1, 1))
-            else substring(stand_in, at + 1, 1) end), ''))"""
+        r"""case when kind = 'ip' then stand_in
+            when kind in ('phone', 'card') then concat(array_join(transform(split(found, ''), (c, at) -> case
+                when c not between '0' and '9' then c
+                else substring(stand_in, length(regexp_replace(substring(found, 1, at + 1), '[^0-9]', '')), 1) end), ''),
+                substring(stand_in, length(who) + 1))
+            else array_join(transform(split(stand_in, ''), (c, at) -> if(
+                substring(found, if(at = 0, 1, greatest(2, at + 1 - length(stand_in) + length(found))), 1)
+                <> lower(substring(found, if(at = 0, 1, greatest(2, at + 1 - length(stand_in) + length(found))), 1)),
+                upper(c), c)), '') end"""
     )
     by_doc = (
         found.join(surrogates, ["kind", "who"])

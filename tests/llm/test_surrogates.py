@@ -38,3 +38,13 @@ def test_short_formats_stay_distinct(spark):
 
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], DOC_SCHEMA), "key").count() == 0
+
+
+def test_every_entity_gets_a_surrogate(spark):
+    # made-up names: more of one short format than it has surrogates, letters of other scripts, and an address of signs
+    names = [f"{c}a" for c in "BCDFGHJKLMNPRSTVWZ"] + ["Անի", "Żółć"]
+    texts = [f"Mr {name}" for name in names] + ["-@-.-"]
+    got = [r.text for r in replace_personal_data(frame(spark, rows_of(texts)), "key").orderBy("doc_id").collect()]
+    assert len(set(got)) == len(texts) and not set(got) & set(texts)
+    assert all(re.fullmatch(r"Mr [A-Z][a-z]*a", text) for text in got[:18])
+    assert re.fullmatch(r"Mr [Ա-Ֆ][ա-ֆ]{2}", got[18]) and re.fullmatch(r"-[a-z]+@-\.-", got[20])
