@@ -1,6 +1,7 @@
 """Replace personal data by surrogates that keep its type, script and format.
 
-Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses and names after a form of address.
+Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses and names after a form of address. All
+capitalised words that follow one are names, and so they are wherever else the same document has them.
 The same person, number or address gets the same surrogate throughout the corpus, however it is spaced or
 capitalised, and different ones get different surrogates. Surrogates come from a keyed hash; each is checked
 against all others and against all originals, and drawn again if it is taken. What still waits after a few
@@ -19,13 +20,21 @@ from pyspark.sql import functions as F
 from pitlane.llm.tables import documents, staged
 
 #: Forms of address stay in the text, so a surrogate name keeps its gender.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа"
+TITLES = (
+    "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Dra|Господин|Госпожа|Доктор|Профессор"
+)
+#: A capitalised word that is no form of address, without the ending of a genitive.
+NAME = rf"(?<!\p{{L}})(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))+"
+NAMES = rf"(?<=(?<!\p{{L}})(?:{TITLES})\.? )(?:\p{{Lu}}\. ?)*{NAME}(?: (?:\p{{Lu}}\. ?)*{NAME})*"
 ENTITY = "|".join([
     r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)",
     r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w])",
-    rf"(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'’-]+",
+    # national phone numbers: area code in brackets, three groups, or a leading zero and nine digits or more
+    r"(?<![\w.+-])\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
+    r"(?<![\w.+-])(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}(?![\w-])",
+    r"(?<![\w.+-])(?=0(?:[ /]?\d){8,11}(?![\w/-]))0\d{1,4}[ /]\d{2,4}(?: ?\d{2,4}){1,4}(?![\w/-])",
 ])
 #: First and last letter of the alphabets that surrogates are written in, besides digits.
 ALPHABETS = ("az", "àö", "ая", "αω", "աֆ")
@@ -40,8 +49,8 @@ def _kind(found: str) -> Column:
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-        .when(entity.startswith("+"), "phone")
-        .when(entity.rlike(r"^\d"), "card")
+        .when(entity.rlike(r"^[+(]"), "phone")
+        .when(entity.rlike(r"^\d"), F.when(F.length(F.regexp_replace(entity, r"[^\d]", "")) < 13, "phone").otherwise("card"))
         .otherwise("name")
     )
 
@@ -100,15 +109,17 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     be missing. An earlier column named ``n_replaced`` is replaced.
     """
     docs = docs.drop("n_replaced")
-    text, pattern = F.col(text_col), F.lit(ENTITY)
+    text, places = F.col(text_col), f"{ENTITY}|{NAME}"
     # nothing is found without a digit, an at sign or a form of address, which is much faster to see
     hint = text.rlike("[0-9@]")
     for title in TITLES.split("|"):
         hint = hint | text.contains(f"{title} ") | text.contains(f"{title}. ")
-    holds = F.coalesce(hint & text.rlike(ENTITY), F.lit(False))
-    found = docs.filter(holds).select(
-        F.col(id_col).alias("id"), F.explode(F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(0)))).alias("found")
-    )
+    holds = F.coalesce(hint & text.rlike(f"{ENTITY}|{NAMES}"), F.lit(False))
+    named = F.flatten(F.transform(
+        F.regexp_extract_all(text, F.lit(NAMES), F.lit(0)), lambda names: F.regexp_extract_all(names, F.lit(NAME), F.lit(0))
+    ))
+    listed = F.concat(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), named, F.transform(named, F.upper), F.transform(named, F.initcap))
+    found = docs.filter(holds).select(F.col(id_col).alias("id"), F.explode(F.array_distinct(listed)).alias("found"))
     found = found.withColumn("kind", _kind("found"))
     plain = F.when(F.col("kind").isin("phone", "card"), F.regexp_replace("found", r"[^\d]", "")).otherwise(F.lower("found"))
     found = staged(found.withColumn("who", plain), "personal-data")
@@ -134,11 +145,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     names = docs.columns
     changed = docs.filter(holds).join(by_doc, F.col(id_col).eqNullSafe(F.col("id")))
     changed = changed.withColumns({
-        "_found": F.regexp_extract_all(text, pattern, F.lit(0)), "_between": F.split(text, ENTITY, -1)
+        "_found": F.regexp_extract_all(text, F.lit(places), F.lit(0)), "_between": F.split(text, places, -1)
     })
-    joined = F.expr("array_join(transform(_between, (x, at) -> concat(x, coalesce(_stand_ins[get(_found, at)], ''))), '')")
+    joined = F.expr("array_join(transform(_between, (x, at) -> concat(x, coalesce(_stand_ins[get(_found, at)], get(_found, at), ''))), '')")
+    replaced = F.expr("size(filter(_found, x -> map_contains_key(_stand_ins, x)))")
     changed = changed.select(
-        *[joined.alias(c) if c == text_col else docs[c] for c in names], F.size("_found").cast("bigint").alias("n_replaced")
+        *[joined.alias(c) if c == text_col else docs[c] for c in names], replaced.cast("bigint").alias("n_replaced")
     )
     return docs.filter(~holds).withColumn("n_replaced", F.lit(0).cast("bigint")).unionByName(changed)
 

@@ -48,3 +48,21 @@ def test_every_entity_gets_a_surrogate(spark):
     assert len(set(got)) == len(texts) and not set(got) & set(texts)
     assert all(re.fullmatch(r"Mr [A-Z][a-z]*a", text) for text in got[:18])
     assert re.fullmatch(r"Mr [Ա-Ֆ][ա-ֆ]{2}", got[18]) and re.fullmatch(r"-[a-z]+@-\.-", got[20])
+
+
+def test_full_names_later_mentions_and_national_numbers(spark):
+    # all people and numbers here are made up
+    texts = [
+        "Mr John Smith met Prof. Dr. Keller. Smith's phone is (743) 555-3824; SMITH left with Keller.",
+        "Smith and Keller are trades. On 01-02-2023 or 01/02/2023 call 743-555-3824 or 020 7946 0958.",
+    ]
+    got = replace_personal_data(frame(spark, rows_of(texts)), "key").orderBy("doc_id").collect()
+    first = re.fullmatch(
+        r"Mr ([A-Z][a-z]{3}) ([A-Z][a-z]{4}) met Prof\. Dr\. ([A-Z][a-z]{5})\. \2's phone is \((7\d\d)\) (\d{3})-(\d{4}); ([A-Z]{5}) left with \3\.",
+        got[0].text,
+    )
+    john, smith, keller, *phone, loud = first.groups()
+    assert john != "John" and smith != "Smith" and keller != "Keller" and loud == smith.upper()
+    assert got[0].n_replaced == 7
+    assert got[1].text.startswith(f"Smith and Keller are trades. On 01-02-2023 or 01/02/2023 call {'-'.join(phone)} or 0")
+    assert "020 7946 0958" not in got[1].text and got[1].n_replaced == 2
