@@ -4,6 +4,8 @@ A passage counts from 13 words. Every window of that length has an anchor, the f
 smallest hash, so equal windows share their anchor wherever they stand. Neighbouring windows with the same
 anchor form a stretch, and stretches are gathered in shards by anchor. Anchors that only one document holds
 are left out first, and of equal stretches one goes to the shard, in the name of the smallest document id.
+An anchor with more stretches than a shard should hold has them cut into single windows, which are dealt by a
+hash of all their words: equal windows still meet, and no phrase, however common, fills a shard.
 
 In a shard, the stretches become the text of an FM-index, whose wavelet tree is kept as packed bits with
 block counts. All windows are streamed backwards through it, word by word; the interval that remains holds
@@ -32,6 +34,8 @@ ANCHOR_BITS = 48
 KEPT_WORDS = 500_000
 #: Stretches that leave a worker together.
 BATCH_STRETCHES = 10_000
+#: Groups of anchors that are counted first; only anchors of large groups are counted one by one.
+ANCHOR_GROUPS = 1 << 16
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -161,6 +165,41 @@ def _search(window: int):
     return search
 
 
+def spread_large_anchors(parts: DataFrame, window: int, most: int) -> DataFrame:
+    """The same stretches, but single windows with anchors of their own where an anchor has more than ``most``."""
+    group = F.pmod("anchor", F.lit(ANCHOR_GROUPS)).alias("group")
+    groups = parts.groupBy(group).count().filter(F.col("count") > most).select("group")
+    counted = parts.select("anchor", group).join(F.broadcast(groups), "group").groupBy("anchor").count()
+    large = staged(counted.filter(F.col("count") > most).select("anchor"), "large-anchors")
+    if large.isEmpty():
+        return parts
+
+    types = {"doc_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "anchor": pa.int64(), "words": pa.binary()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+
+        def together() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], list(types))
+
+        for batch in batches:
+            for doc_id, start, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "words"))):
+                words = text.split()
+                for i in range(len(words) - window + 1):
+                    part = b" ".join(words[i : i + window])
+                    rows.append((doc_id, start + i, window, xxh64_intdigest(part) >> (64 - ANCHOR_BITS), part))
+                    if len(rows) >= BATCH_STRETCHES:
+                        yield together()
+                        rows.clear()
+        if rows:
+            yield together()
+
+    windows = parts.join(F.broadcast(large), "anchor", "left_semi").select("doc_id", "start", "words")
+    windows = windows.mapInArrow(cut, "doc_id bigint, start int, n int, anchor bigint, words binary")
+    windows = staged(windows.withColumn("digest", F.unhex(F.md5("words"))), "windows")
+    return parts.join(F.broadcast(large), "anchor", "left_anti").unionByName(windows)
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -219,6 +258,7 @@ def remove_repeated_passages(
 
     parts = texts.select("doc_id", "text").join(flags, "doc_id").mapInArrow(cut, schema)
     parts = staged(parts.withColumn("digest", F.unhex(F.md5("words"))), "stretches")
+    parts = spread_large_anchors(parts, window_words, shard_stretches)
     single = parts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("doc_id"))
     distinct = parts.agg(F.approx_count_distinct("digest").alias("n")).first().n
     shards = max(1, distinct // shard_stretches)
