@@ -2,9 +2,9 @@
 
 Three patterns find assigned values, access keys and long hex strings. What they find also teaches a
 probabilistic automaton how credentials are written: their prefix tree, by kinds of characters, is reduced
-by merging states whose outgoing frequencies don't differ significantly. Every other long token that holds a
-digit is then scored by its likelihood in that format, and reported if it is as likely as nearly all of the
-credentials learned from.
+by merging states whose outgoing frequencies don't differ significantly. Every other token that is long enough
+for a value is then scored by its likelihood in that format, and reported if it is as likely as nearly all of
+the credentials learned from.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 MIN_VALUE = 8
+TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_VALUE},}}")
 #: Credentials that the automaton is learned from, at most (about).
 SAMPLE = 2_000
 #: Part of them that may be less likely than what is reported.
@@ -139,7 +139,7 @@ class FormatAutomaton:
                 at += 1
             if any(s < m.end() and e > m.start() for s, e, _ in ends[at : at + len(KINDS)]):
                 continue
-            if re.search("[0-9]", m[0]) and self.likelihood(m[0]) >= self.least:
+            if self.likelihood(m[0]) >= self.least:
                 found.append((m.start(), m.end(), "format"))
         return found
 
@@ -172,7 +172,7 @@ def learn_format(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE)
     spans = found.select("text", F.explode("spans").alias("span"))
     value = F.expr("substring(text, cast(span.start + 1 as int), cast(span.end - span.start as int))")
     value = F.regexp_extract(value, r"([A-Za-z0-9+/_.-]+=*)$", 1)
-    values = spans.select(value.alias("value")).filter("length(value) >= 16").groupBy("value").count()
+    values = spans.select(value.alias("value")).filter(F.length("value") >= MIN_VALUE).groupBy("value").count()
     return FormatAutomaton([r.value for r in values.orderBy(F.xxhash64("value"), "value").limit(sample).collect()])
 
 

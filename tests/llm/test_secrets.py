@@ -34,3 +34,12 @@ def test_nothing_to_learn_from(spark):
     model = learn_format(empty)
     assert find_secrets(empty, model).count() == 0
     assert find_secrets(frame(spark, rows_of(["token=abcdefgh12"])), model).first().spans[0].kind == "assign"
+
+
+def test_short_credentials_without_digits(spark):
+    # all credentials here are made up
+    rng = random.Random(5)
+    *known, bare = ["".join(rng.choices("BCDFGHJKLMNPQRSTVWXZ", k=10)) for _ in range(301)]
+    model = learn_format(frame(spark, rows_of([f"words secret={value} more" for value in known])))
+    found = find_secrets(frame(spark, rows_of([f"see {bare} somewhere", "ordinary sentences"])), model).orderBy("doc_id").collect()
+    assert [[(s.start, s.end, s.kind) for s in r.spans] for r in found] == [[(4, 14, "format")], []]
