@@ -12,10 +12,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlane.functions import paths
-from pitlane.operators import analysis, forecast, ingest, quality, stints, timing
-from pitlane.plans import publish, refresh
+from pitlane.operators import analysis, forecast, ingest, quality, rating, reconcile, stints, timing
+from pitlane.plans import landing, publish, refresh
 from pitlane.session import scratch_root
 from pitlane.sources import lake, sinks
 from pitlane.sources.tables import Feeds
@@ -46,13 +47,17 @@ def lap_feed_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current race laps labelled with season, circuit, team and driver: the lake's lap rows."""
-    return _laps(Feeds(spark, data_dir))
+    """Current race laps labelled with season, circuit, team and driver, written as raw CSV with reports of
+    what was left out, and read back."""
+    f = Feeds(spark, data_dir)
+    return landing.land_laps(spark, f.lap_feed, f.roster, f.calendar, scratch_root(spark, "lap_ingest"))
 
 
 def pit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops of each race's latest pit payload, one row per stop, labelled with season and circuit."""
-    return _stops(Feeds(spark, data_dir))
+    """Stops of each race's latest pit payload, one row per stop, labelled with season and circuit, written as
+    raw JSON with a report of races without stops, and read back."""
+    f = Feeds(spark, data_dir)
+    return landing.land_stops(spark, f.pit_payloads, f.calendar, scratch_root(spark, "pit_ingest"))
 
 
 def pit_payload_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def stint_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_filter(spark: SparkSession, data_dir: str, driver: str = "hollwenmarq_x") -> DataFrame:
     """One driver's race laps (by default the car entered in every race)."""
-    return ingest.driver_filter(lap_ingest(spark, data_dir), driver)
+    return ingest.driver_filter(_laps(Feeds(spark, data_dir)), driver)
 
 
 def sql_views(spark: SparkSession, data_dir: str, driver: str | None = None) -> DataFrame:
@@ -264,6 +269,20 @@ def pit_lane_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.pit_lane_loss(_numbered_laps(Feeds(spark, data_dir), "DriverNumber", "PitInTime", "PitOutTime"))
 
 
+def driver_pace_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's race pace over all seasons, with the differences between races taken out."""
+    return rating.driver_pace_rating(_laps(Feeds(spark, data_dir)))
+
+
+def lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps on which the older landed lake and the current feed disagree, for races the lake has lap files of."""
+    f = Feeds(spark, data_dir)
+    path = F.col("path")
+    files = f.landed_files.where(paths.is_lap_path(path)).select("path", F.col("body").alias("value"))
+    races = files.select(*paths.lake_dimensions(path)[:2]).distinct()
+    return reconcile.lake_reconcile(lake.lap_rows_with_dimensions(lake.lap_csv_rows(files)), _laps(f), races)
+
+
 def distinct_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct cars and distinct drivers per season over the whole feed."""
     f = Feeds(spark, data_dir)
@@ -288,9 +307,14 @@ def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows failing a check, each with the first reason it failed."""
+    """Feed rows failing a check, each with the first reason it failed, from the table they are quarantined in.
+
+    Clean rows pass on unchanged into a table of their own beside it.
+    """
     f = Feeds(spark, data_dir)
-    return quality.lap_feed_validation(f.lap_feed, f.roster, f.calendar)
+    root = scratch_root(spark, "lap_feed_validation")
+    quality.write_quarantine(f.lap_feed, f.roster, f.calendar, f"{root}/clean_laps", f"{root}/quarantined_laps")
+    return quality.read_quarantine(spark, f"{root}/quarantined_laps")
 
 
 def pit_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,12 +366,17 @@ def path_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race laps written as raw CSV per driver and race in a fresh lake, read back from the files."""
+    laps = _laps(Feeds(spark, data_dir))
     root = scratch_root(spark, "csv_sink")
-    sinks.write_lap_csv(lap_ingest(spark, data_dir), root)
-    rows = lake.read_lap_csv(spark, root)
-    return lake.lap_rows_with_dimensions(rows).select(
-        "year", "circuit", "team", "driverId", "LapNumber", "Stint", "Compound", "LapTime"
-    )
+    sinks.write_lap_csv(laps, root, fresh=True)
+    columns = T.StructType([laps.schema[c] for c in ingest.LAP_COLUMNS])
+    return lake.read_landed_laps(spark, root, columns)
+
+
+def formatted_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race laps with every column of the feed, through raw CSV into the formatted zone of a fresh lake."""
+    f = Feeds(spark, data_dir)
+    return landing.formatted_laps(spark, f.lap_feed, f.roster, f.calendar, scratch_root(spark, "formatted_laps"))
 
 
 def columnar_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +445,13 @@ SELECT year, circuit, count(*) AS n_rows FROM ({ingest.PIT_INGEST_SQL}) GROUP BY
 
 CSV_SINK_SQL = ingest.LAP_INGEST_SQL
 
+FORMATTED_LAPS_SQL = f"""
+SELECT year, circuit, team, driverId, Time, DriverNumber, LapTime, LapNumber, Stint, PitOutTime, PitInTime,
+       Sector1Time, Sector2Time, Sector3Time, IsPersonalBest, Compound, TyreLife, FreshTyre, feed_team AS TeamName,
+       TrackStatus, Position, CAST({stints.lap_millis_sql("LapTime", True)} AS DOUBLE) / 1000 AS lapTimeInSeconds
+FROM ({ingest.FULL_LAPS_SQL})
+"""
+
 LAKE_REFRESH_SQL = f"SELECT * FROM ({stints.STINT_SUMMARY_SQL}) WHERE year >= 2022 AND year < year(current_date)"
 
 FORMAT_DISPATCH_SQL = """

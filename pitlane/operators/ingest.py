@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitlane.sources.lake import FEED_LAP_SCHEMA, LAP_KEY_SCHEMA
 
 RACE_SESSION = "Race"
 LAP_COLUMNS = ["LapNumber", "Stint", "Compound", "LapTime"]
@@ -176,6 +177,13 @@ def lap_ingest(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> D
     return labelled_laps(lap_feed, roster, calendar).drop("race_round")
 
 
+def full_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of lap_ingest with every column of the feed's lap; TeamName is the feed's Team."""
+    named = {c: "feed_Team" if c == "TeamName" else c for c in FEED_LAP_SCHEMA.names}
+    laps = labelled_laps(lap_feed, roster, calendar, [f for c, f in named.items() if c not in LAP_COLUMNS])
+    return laps.select(*LAP_KEY_SCHEMA.names, *[F.col(f).alias(c) for c, f in named.items()])
+
+
 def drivers_with_laps(lap_feed: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:
     """(year, circuit, driverId) of everyone with a race lap, from the feed's distinct cars."""
     cars = lap_feed.where(F.col("session") == RACE_SESSION).select(*CAR_IN_RACE).distinct()
@@ -358,6 +366,12 @@ JOIN ({RESOLVED_ROSTER_SQL}) r ON r.year = c.year AND r.race_round = c.race_roun
 
 LAP_INGEST_WITH_ROUND_SQL = labelled_laps_sql()
 
+# The feed's team name gets another name first: column names are case-blind, and team is the roster's key.
+FULL_LAPS_SQL = labelled_laps_sql(
+    "DriverNumber", "Time", "PitOutTime", "PitInTime", "Sector1Time", "Sector2Time", "Sector3Time", "IsPersonalBest",
+    "TyreLife", "FreshTyre", "feed_team", "TrackStatus", "Position",
+).replace("SELECT DISTINCT * FROM lap_feed", "SELECT DISTINCT * RENAME (Team AS feed_team) FROM lap_feed")
+
 LAP_INGEST_SQL = f"""
 SELECT year, circuit, team, driverId, LapNumber, Stint, Compound, LapTime FROM ({LAP_INGEST_WITH_ROUND_SQL})
 """

@@ -38,6 +38,36 @@ LAP_FILE_TYPES = {
     "TrackStatus": "string",
     "Position": "double",
 }
+# Every column of a lap as the feed delivers it, in the formatted table's order. TeamName is the feed's Team:
+# column names are case-blind, and team is the key of the roster.
+FEED_LAP_SCHEMA = T.StructType([
+    T.StructField("Time", T.StringType()),
+    T.StructField("DriverNumber", T.StringType()),
+    T.StructField("LapTime", T.StringType()),
+    T.StructField("LapNumber", T.DoubleType()),
+    T.StructField("Stint", T.DoubleType()),
+    T.StructField("PitOutTime", T.StringType()),
+    T.StructField("PitInTime", T.StringType()),
+    T.StructField("Sector1Time", T.StringType()),
+    T.StructField("Sector2Time", T.StringType()),
+    T.StructField("Sector3Time", T.StringType()),
+    T.StructField("IsPersonalBest", T.BooleanType()),
+    T.StructField("Compound", T.StringType()),
+    T.StructField("TyreLife", T.DoubleType()),
+    T.StructField("FreshTyre", T.BooleanType()),
+    T.StructField("TeamName", T.StringType()),
+    T.StructField("TrackStatus", T.StringType()),
+    T.StructField("Position", T.DoubleType()),
+])
+LAP_KEY_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("circuit", T.StringType()),
+    T.StructField("team", T.StringType()),
+    T.StructField("driverId", T.StringType()),
+])
+FULL_LAP_SCHEMA = T.StructType(
+    [*LAP_KEY_SCHEMA, *FEED_LAP_SCHEMA, T.StructField("lapTimeInSeconds", T.DoubleType())]
+)
 PIT_FILE_COLUMNS = ["driverId", "lap", "stop", "time", "duration"]
 
 FORMATTED_LAP_COLUMNS = [
@@ -153,6 +183,23 @@ def read_lap_csv(spark: SparkSession, root: str, paths: str | list[str] | None =
     return lap_csv_rows(files)
 
 
+def read_landed_laps(spark: SparkSession, root: str, schema: T.StructType = FEED_LAP_SCHEMA) -> DataFrame:
+    """Raw lap files that the lake wrote itself, labelled from their directories.
+
+    All of them have the columns of ``schema`` in its order, so Spark's CSV reader takes them as they are.
+    Files of other tools, with columns in any order, are for read_lap_csv.
+    """
+    columns = T.StructType([*schema, *LAP_KEY_SCHEMA])
+    reader = spark.read.schema(columns).option("header", "true").option("multiLine", "true").option("lineSep", "\n")
+    try:
+        laps = reader.csv(f"{root.rstrip('/')}/raw/lapData")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        laps = _empty(spark, columns)
+    return laps.select(*LAP_KEY_SCHEMA.names, *schema.names)
+
+
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Raw lap CSV rows: path relative to the root and the lap columns by header name."""
     rows = read_lap_csv(spark, root).where(is_lap_path(F.col("path")))

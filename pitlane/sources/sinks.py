@@ -35,16 +35,19 @@ def partition_dir_name(column: str, value) -> str:
     return f"{column}={out}"
 
 
-def _writer(df: DataFrame, partitions: list[str], mode: str = "overwrite"):
+def _writer(df: DataFrame, partitions: list[str], mode: str = "overwrite", fresh: bool = False):
     # An explicit task count keeps adaptive execution from coalescing a small write into one task
     # that would then create every partition directory alone; hashing on the partition columns
     # still sends each directory's rows to exactly one task, so each gets one file.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = df.repartition(n, *[F.col(c) for c in partitions]) if partitions else df
-    w = clustered.write.mode(mode)
+    w = clustered.write.mode("errorifexists" if fresh else mode)
     if partitions:
         w = w.partitionBy(*partitions)
-    if mode == "overwrite" and partitions:
+    if fresh:
+        # nothing is there to replace, so tasks put their files in place themselves, all at the same time
+        w = w.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    elif mode == "overwrite" and partitions:
         w = w.option("partitionOverwriteMode", "dynamic")
     return w
 
@@ -59,11 +62,15 @@ def parquet_append(df: DataFrame, path: str, partitions: list[str] | None = None
     _writer(df, partitions or [], mode="append").parquet(path)
 
 
-def write_lap_csv(laps: DataFrame, root: str) -> None:
-    """Raw lap CSV with a header, one directory per race, team and driver, replacing those drivers."""
+def write_lap_csv(laps: DataFrame, root: str, fresh: bool = False) -> None:
+    """Raw lap CSV with a header, one directory per race, team and driver, replacing those drivers.
+
+    ``fresh`` says that the lake has no lap files yet, which spares replacing directories one by one. Files of
+    a run that is stopped may then be there in part, so only use it for folders that count once complete.
+    """
     cols = [c for c in laps.columns if c not in LAP_PARTITIONS]
     (
-        _writer(laps.select(*cols, *LAP_PARTITIONS), LAP_PARTITIONS)
+        _writer(laps.select(*cols, *LAP_PARTITIONS), LAP_PARTITIONS, fresh=fresh)
         .option("header", "true")
         # text is kept byte for byte: the CSV writer trims surrounding blanks unless told not to
         .option("ignoreLeadingWhiteSpace", "false")
@@ -99,14 +106,14 @@ def pit_objects(stops: DataFrame, races: DataFrame | None = None) -> DataFrame:
     )
 
 
-def write_pit_json(stops: DataFrame, root: str, races: DataFrame | None = None) -> None:
+def write_pit_json(stops: DataFrame, root: str, races: DataFrame | None = None, fresh: bool = False) -> None:
     """One column-oriented JSON object per race under raw/pitData, replacing those races' files.
 
     Each race's stops are gathered into one object; a race holds a few dozen stops, so the group is
     small whatever the size of the season or of the whole table.
     """
     objects = pit_objects(stops, races)
-    _writer(objects, RACE_PARTITIONS).option("ignoreNullFields", "false").json(
+    _writer(objects, RACE_PARTITIONS, fresh=fresh).option("ignoreNullFields", "false").json(
         f"{root.rstrip('/')}/raw/pitData"
     )
 

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_bag, duck_rows
 from pitlane import jobs
-from pitlane.operators import analysis, ingest, quality, stints, timing
+from pitlane.operators import analysis, ingest, quality, reconcile, stints, timing
 from pitlane.plans import publish
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "path_lineage": jobs.PATH_LINEAGE_SQL,
     "index_mapping_cast": jobs.INDEX_MAPPING_CAST_SQL,
     "csv_sink": jobs.CSV_SINK_SQL,
+    "lake_reconcile": reconcile.LAKE_RECONCILE_SQL,
+    "formatted_laps": jobs.FORMATTED_LAPS_SQL,
     "columnar_json_sink": jobs.COLUMNAR_JSON_SINK_SQL,
     "driver_filter": jobs.DRIVER_FILTER_SQL,
     "sql_views": stints.STINT_SUMMARY_SQL,
