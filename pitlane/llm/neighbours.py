@@ -22,7 +22,8 @@ from pitlane.sources.tables import read_table
 
 CENTROIDS = 32
 SAMPLE_VECTORS = 20_000
-#: Part of all vectors that the cells a query visits hold at least; measured to find over nine in ten.
+#: Part of all vectors that the cells a query visits hold at least; measured to find over nine in ten. Cells
+#: are visited on until they hold as many neighbours as asked for.
 VISITED = 0.6
 BLOCK_ROWS = 20_000
 
@@ -124,7 +125,7 @@ def nearest(
             near, far = _distances(x[:, :half], first), _distances(x[:, half:], second)
             at, one, block, cells = [], [], [], []
             for i in range(len(x)):
-                seen = visited_cells(near[i], far[i], sizes, visited * n)
+                seen = visited_cells(near[i], far[i], sizes, max(visited * n, k + 1))
                 for c in np.flatnonzero(seen.any(axis=1)):
                     for b in range(blocks[c]):
                         at.append(i), one.append(c), block.append(b), cells.append(np.packbits(seen[c]).tobytes())

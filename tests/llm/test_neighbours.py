@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitlane.llm.neighbours import nearest, visited_cells
@@ -34,6 +35,25 @@ def test_all_cells_give_exact_neighbours_and_half_most_of_them(spark):
     assert len(some & {(q, i) for q, _, i, _ in want}) >= 0.8 * len(want)
 
 
+def test_recall_with_the_default_settings(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: v.astype(np.float32) for i, v in enumerate(rng.normal(size=(3000, 32)))}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], SCHEMA)
+    asked = {i: vectors[i].astype(np.float64) for i in range(0, 3000, 20)}
+    every = np.array(list(vectors.values()), np.float64)
+    want = {(q, int(i)) for q, x in asked.items() for i in np.argsort(-np.where(np.arange(3000) == q, -np.inf, every @ x))[:20]}
+    got = {(r.query_id, r.vec_id) for r in nearest(table, F.col("vec_id") % 20 == 0).collect()}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+@pytest.mark.parametrize("n", [2, 5, 25, 40])
+def test_small_tables_give_every_neighbour_asked_for(spark, n):
+    rng = np.random.default_rng(n)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 8)))], SCHEMA)
+    got = nearest(table, F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in got} == {(q, min(20, n - 1)) for q in range(0, n, 20)}
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.0])], SCHEMA)
     got = nearest(table, F.col("vec_id") == 0, visited=1.0).collect()
