@@ -13,8 +13,9 @@ Null texts are empty, and documents without a language form the language ``und``
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,13 +35,14 @@ TOP = 2000
 HELD = 400_000
 #: Sequences that start with a very common pair are dealt to several tasks. Such pairs are told from so many
 #: documents; which ones they are changes no result.
-SAMPLE_DOCUMENTS, COMMON_SHARE, DEALT_TO = 4_000, 0.0005, 64
+SAMPLE_DOCUMENTS, COMMON_SHARE = 4_000, 0.0005
 
 _PIECE = re.compile(r"[^.,;:!?\n-\r]+")
 _WORD = re.compile(r"[^ \t]+")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-EDGES = "lang string, head string, third string, fourth string, n long"
+#: Sequences of one language, part and number of occurrences, one per line.
+PACKED = "lang string, part long, common boolean, n long, sequences string"
 
 
 def pieces(text: str | None) -> Iterator[list[str]]:
@@ -51,61 +53,74 @@ def pieces(text: str | None) -> Iterator[list[str]]:
             yield words
 
 
-def count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges and piece ends of (lang, text) rows with their counts, as far as this task has seen them."""
-    counts: dict[str, Counter] = {}
+def edge_counter(parts: int, common: frozenset[tuple[str, str]] = frozenset()) -> Callable:
+    """Counts the edges and piece ends of (lang, text) rows, as far as a task has seen them.
 
-    def passed_on() -> Iterator[pa.RecordBatch]:
+    Sequences with the same first two words (of common pairs: three) get the same one of ``parts`` numbers.
+    """
+
+    def packed(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, counter in counts.items():
-            found = list(counter)
-            columns = [
-                pa.array([lang] * len(found)),
-                pa.array([" ".join(words[:2]) for words in found]),
-                pa.array([words[2] if len(words) > 2 else None for words in found], pa.string()),
-                pa.array([words[3] if len(words) > 3 else None for words in found], pa.string()),
-                pa.array(counter.values(), pa.int64()),
-            ]
-            table = pa.Table.from_arrays(columns, names=["lang", "head", "third", "fourth", "n"])
-            yield from table.to_batches(max_chunksize=20_000)
+            rows = defaultdict(list)
+            for words, n in counter.items():
+                dealt = (lang, " ".join(words[:2])) in common
+                start = " ".join(words[: 3 if dealt else 2])
+                rows[crc32(start.encode()) % parts, dealt, n].append(" ".join(words))
+            columns = [*zip(*rows), ["\n".join(sorted(sequences)) for sequences in rows.values()]]
+            table = pa.table([[lang] * len(rows), *map(list, columns)], names=["lang", "part", "common", "n", "sequences"])
+            yield from table.to_batches(max_chunksize=1000)
         counts.clear()
 
-    for batch in batches:
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            counter = counts.setdefault(lang, Counter())
-            for words in pieces(text):
-                counter.update(zip(words, words[1:], words[2:], words[3:]))
-                counter.update(tuple(words[i:]) for i in range(max(0, len(words) - 3), len(words)))
-            if sum(map(len, counts.values())) > HELD:
-                yield from passed_on()
-    yield from passed_on()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for words in pieces(text):
+                    counter = counts.setdefault(lang, Counter())
+                    counter.update(zip(words, words[1:], words[2:], words[3:]))
+                    counter.update(tuple(words[i:]) for i in range(max(0, len(words) - 3), len(words)))
+                if sum(map(len, counts.values())) > HELD:
+                    yield from packed(counts)
+        yield from packed(counts)
+
+    return count
+
+
+def unpacked(edges: DataFrame) -> DataFrame:
+    """One row per sequence: its first two words, and the third and fourth one, null where a piece ends."""
+    each = edges.select("part", "lang", "common", "n", F.explode(F.split("sequences", "\n")).alias("words"))
+    words = F.split("words", " ")
+    return each.select(
+        "part", "lang", "common", "n", F.substring_index("words", " ", 2).alias("head"),
+        F.get(words, 2).alias("third"), F.get(words, 3).alias("fourth"),
+    )
 
 
-def common_pairs(texts: DataFrame) -> DataFrame:
-    """(lang, head) of the pairs that start a large share of all word sequences; at most 1 / COMMON_SHARE rows."""
+def common_pairs(texts: DataFrame) -> frozenset[tuple[str, str]]:
+    """(lang, head) of the pairs that start a large share of the sequences; at most 1 / COMMON_SHARE."""
     total = texts.count()
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / total), seed=7) if total else texts
-    counted = staged(sample.mapInArrow(count_edges, EDGES).groupBy("lang", "head").agg(F.sum("n").alias("n")), "sample-pairs")
+    counted = unpacked(sample.mapInArrow(edge_counter(1), PACKED)).groupBy("lang", "head").agg(F.sum("n").alias("n"))
+    counted = staged(counted, "sample-pairs")
     least = COMMON_SHARE * (counted.agg(F.sum("n")).first()[0] or 0)
-    return counted.filter(F.col("n") >= least).select("lang", "head", F.lit(True).alias("common"))
+    return frozenset((r["lang"], r["head"]) for r in counted.filter(F.col("n") >= least).collect())
 
 
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, n_words, n): every single word, and the sequences of two to four words found often enough."""
-    dealt = F.when(F.col("common"), F.pmod(F.hash("third"), F.lit(DEALT_TO)))
-    edges = texts.mapInArrow(count_edges, EDGES).join(F.broadcast(common_pairs(texts)), ["lang", "head"], "left").withColumn("dealt", dealt)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    start = ["head", "lang", "dealt"]
-    edges = edges.repartition(tasks, *start).groupBy(*start, "third", "fourth").agg(F.sum("n").alias("n"))
-
-    def flow(*node: str) -> tuple[Column, Column]:
-        """What passes through a node, and whether a row is the node's first."""
-        rest = [c for c in ("third", "fourth") if c not in node]
-        own = Window.partitionBy(*start, *node)
-        return F.sum("n").over(own), F.row_number().over(own.orderBy(*rest)) == 1
-
-    through_node, first_of_node = flow("third")
-    through_pair, first_of_pair = flow()
-    edges = edges.withColumns({"n3": through_node, "is3": first_of_node}).withColumns({"n2": through_pair, "is2": first_of_pair})
+    edges = texts.mapInArrow(edge_counter(8 * tasks, common_pairs(texts)), PACKED).repartition(tasks, "part")
+    start = ["part", "head", "lang", "common"]
+    edges = unpacked(edges).groupBy(*start, "third", "fourth").agg(F.sum("n").alias("n"))
+
+    pairs = Window.partitionBy(*start)
+    nodes = Window.partitionBy(*start, "third")
+    # one sort serves all four: the first rows of pairs and nodes, then what flows through each
+    edges = edges.withColumns({
+        "is2": F.row_number().over(pairs.orderBy("third", "fourth")) == 1,
+        "is3": F.row_number().over(nodes.orderBy("fourth")) == 1,
+    })
+    edges = edges.withColumn("n3", F.sum("n").over(nodes)).withColumn("n2", F.sum("n").over(pairs))
 
     def path(keep: Column, words: Column, n: str, shortest: Column) -> Column:
         return F.when(keep, F.struct(words.alias("phrase"), F.col(n).alias("n"), shortest.alias("shortest")))
@@ -116,7 +131,7 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     paths = F.array(
         path(F.col("is2"), F.substring_index("head", " ", 1), "n2", F.lit(1)),
         # a pair dealt to several tasks has only a part of its flow here
-        path(F.col("is2") & pair & (F.col("dealt").isNotNull() | often["n2"]), F.col("head"), "n2", F.lit(2)),
+        path(F.col("is2") & pair & (F.col("common") | often["n2"]), F.col("head"), "n2", F.lit(2)),
         path(F.col("is3") & node & often["n3"] & ~unbranched, F.concat_ws(" ", "head", "third"), "n3", F.lit(3)),
         path(edge & often["n"], F.concat_ws(" ", "head", "third", "fourth"), "n", F.when(unbranched, 3).otherwise(4)),
     )
