@@ -111,29 +111,29 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = texts.mapInArrow(edge_counter(8 * tasks, common_pairs(texts)), PACKED).repartition(tasks, "part")
     start = ["part", "head", "lang", "common"]
-    edges = unpacked(edges).groupBy(*start, "third", "fourth").agg(F.sum("n").alias("n"))
-
     pairs = Window.partitionBy(*start)
     nodes = Window.partitionBy(*start, "third")
-    # one sort serves all four: the first rows of pairs and nodes, then what flows through each
+    same = Window.partitionBy(*start, "third", "fourth")
+    # one sort serves all: the first rows of edges, nodes and pairs, then what flows through each
+    edges = unpacked(edges).withColumn("is4", F.row_number().over(same.orderBy("n")) == 1)
     edges = edges.withColumns({
-        "is2": F.row_number().over(pairs.orderBy("third", "fourth")) == 1,
-        "is3": F.row_number().over(nodes.orderBy("fourth")) == 1,
+        "is2": F.row_number().over(pairs.orderBy("third", "fourth", "n")) == 1,
+        "is3": F.row_number().over(nodes.orderBy("fourth", "n")) == 1,
     })
-    edges = edges.withColumn("n3", F.sum("n").over(nodes)).withColumn("n2", F.sum("n").over(pairs))
+    edges = edges.withColumn("n4", F.sum("n").over(same)).withColumn("n3", F.sum("n").over(nodes)).withColumn("n2", F.sum("n").over(pairs))
 
     def path(keep: Column, words: Column, n: str, shortest: Column) -> Column:
         return F.when(keep, F.struct(words.alias("phrase"), F.col(n).alias("n"), shortest.alias("shortest")))
 
-    often = {c: F.col(c) >= min_count for c in ("n", "n2", "n3")}
+    often = {c: F.col(c) >= min_count for c in ("n2", "n3", "n4")}
     pair, node, edge = F.instr("head", " ") > 0, F.col("third").isNotNull(), F.col("fourth").isNotNull()
-    unbranched = edge & (F.col("n") == F.col("n3"))
+    unbranched = edge & (F.col("n4") == F.col("n3"))
     paths = F.array(
         path(F.col("is2"), F.substring_index("head", " ", 1), "n2", F.lit(1)),
         # a pair dealt to several tasks has only a part of its flow here
         path(F.col("is2") & pair & (F.col("common") | often["n2"]), F.col("head"), "n2", F.lit(2)),
         path(F.col("is3") & node & often["n3"] & ~unbranched, F.concat_ws(" ", "head", "third"), "n3", F.lit(3)),
-        path(edge & often["n"], F.concat_ws(" ", "head", "third", "fourth"), "n", F.when(unbranched, 3).otherwise(4)),
+        path(F.col("is4") & edge & often["n4"], F.concat_ws(" ", "head", "third", "fourth"), "n4", F.when(unbranched, 3).otherwise(4)),
     )
     counted = (
         edges.select("lang", F.inline(F.filter(paths, lambda p: p.isNotNull())))
