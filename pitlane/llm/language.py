@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import documents, held_out, staged
-from pitlane.llm.wordscores import UNIT, WordScorer, counted_words, in_units, looked_up
+from pitlane.llm.wordscores import UNIT, WordScorer, counted_words, in_units, looked_up, summed
 
 NGRAM = 4
 UNKNOWN = "und"
@@ -35,44 +35,46 @@ class LanguageModel:
     words: WordScorer | None
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str]) -> DataFrame:
-    """Log frequency of each ``entry`` in every language, from counts ``n`` by ``lang`` and ``entry``.
+def _log_frequencies(counts: DataFrame, width: int) -> DataFrame:
+    """Add ``scores``, the log frequencies of every row in each language, to counts ``n`` by language.
 
-    Frequencies are among entries of the same ``size``.
+    Frequencies are among rows of the same ``size``.
     """
-    totals = {(r.lang, r["size"]): r.n for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
+    totals = {r["size"]: r.n for r in counts.groupBy("size").agg(summed("n", width).alias("n")).collect()}
+    nothing = [0] * width
     scores = []
-    for lang in languages:
-        total = F.get(F.array(*[F.lit(totals.get((lang, size), 0) + 1) for size in range(NGRAM + 1)]), F.col("size"))
-        n = F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(UNSEEN))
-        scores.append(in_units(F.log(n / total)))
-    return counts.groupBy("entry", "size").agg(F.array(*scores).alias("scores"))
+    for i in range(width):
+        total = F.get(F.array(*[F.lit(totals.get(size, nothing)[i] + 1) for size in range(NGRAM + 1)]), F.col("size"))
+        n = F.get("n", F.lit(i))
+        scores.append(in_units(F.log(F.when(n > 0, n).otherwise(UNSEEN) / total)))
+    return counts.withColumn("scores", F.array(*scores))
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Count words and n-grams of labelled documents (``text``, ``lang``); rows without either are left out."""
     labelled = labelled.filter("text is not null and lang is not null")
-    words = staged(counted_words(labelled, F.col("text"), "lang"), "language-words")
-    languages = sorted(r.lang for r in words.select("lang").distinct().collect())
+    lettered = labelled.filter(F.col("text").rlike(r"\p{L}"))
+    languages = sorted(r.lang for r in lettered.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], None)
-    grams = words.select("lang", "n", F.explode(F.expr(GRAMS)).alias("entry")).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
+    width = len(languages)
+    words = staged(counted_words(labelled, F.col("text"), "lang", languages), "language-words")
+    grams = words.select("n", F.explode(F.expr(GRAMS)).alias("entry")).groupBy("entry").agg(summed("n", width).alias("n"))
     grams = staged(grams.withColumn("size", F.length("entry")), "language-ngrams")
-    grams = looked_up(staged(_log_frequencies(grams, languages), "ngram-scores"), len(languages))
-    known = _log_frequencies(words.select("lang", "n", F.col("word").alias("entry"), F.lit(0).alias("size")), languages)
-    known = staged(known.select(F.col("entry").alias("word"), "scores"), "word-scores")
-    each = range(len(languages))
+    grams = looked_up(staged(_log_frequencies(grams, width).drop("n"), "ngram-scores"), width)
+    known = _log_frequencies(words.withColumn("size", F.lit(0)), width).select("word", "scores")
 
     def score_words(words: DataFrame) -> DataFrame:
-        found = staged(words.join(known, "word", "left"), "known-words")
+        found = words.join(known, "word", "left")
         parts = found.filter("scores is null").select("word", F.explode(F.expr(GRAMS)).alias("entry"))
-        means = F.array(*[F.round(F.avg(F.get("scores", F.lit(i)))).cast("bigint") for i in each])
+        means = F.array(*[F.round(F.avg(F.get("scores", F.lit(i)))).cast("bigint") for i in range(width)])
         by_size = parts.join(grams, "entry").groupBy("word", "size").agg(means.alias("means"))
         longest = by_size.groupBy("word").agg(F.max_by("means", "size").alias("means"))
-        nothing = F.array(*[F.lit(0).cast("bigint") for _ in each])
+        nothing = F.array(*[F.lit(0).cast("bigint") for _ in languages])
         return found.join(longest, "word", "left").select("word", F.coalesce("scores", "means", nothing).alias("scores"))
 
-    return LanguageModel(languages, WordScorer(words, score_words, len(languages)))
+    occurrences = F.aggregate("n", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return LanguageModel(languages, WordScorer(words.select("word", occurrences.alias("n")), score_words, width))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ get the same scores. Scores are whole numbers of ``UNIT``, so sums don't depend
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
@@ -18,17 +19,24 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.tables import staged
 
-FREQUENT = 5e-6
+FREQUENT = 5e-7
 UNIT = 1e-6
 #: Numbers in a table that is sent to every task rather than shuffled together with all parts of all words.
 SENT_NUMBERS = 6_000_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def counted_words(docs: DataFrame, text: Column, *by: str) -> DataFrame:
-    """Occurrences ``n`` of every lower-case ``word`` (a run of letters), separately for the ``by`` columns."""
+def counted_words(docs: DataFrame, text: Column, by: str, values: list[str]) -> DataFrame:
+    """Occurrences of every lower-case ``word`` (a run of letters): ``n`` has one number for each of the values of ``by``."""
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)))
-    return docs.select(*by, words.alias("word")).groupBy(*by, "word").agg(F.count("*").alias("n"))
+    counts = F.array(*[F.count_if(F.col(by) == value) for value in values])
+    return docs.select(by, words.alias("word")).groupBy("word").agg(counts.alias("n"))
+
+
+def summed(column: str, width: int, times: Column | None = None) -> Column:
+    """The arrays of a column (``width`` whole numbers each) added up, each taken so many times."""
+    parts = [F.get(column, F.lit(i)) for i in range(width)]
+    return F.array(*[F.sum(part if times is None else part * times) for part in parts])
 
 
 def in_units(score: Column) -> Column:
@@ -41,13 +49,16 @@ def looked_up(table: DataFrame, width: int = 1) -> DataFrame:
 
 
 class WordScorer:
-    """Scores of words: ``score_words`` adds ``scores`` (``width`` whole numbers) to a table of distinct ``word``."""
+    """Scores of words: ``score_words`` adds ``scores`` (``width`` whole numbers) to a table of distinct ``word``.
+
+    ``counted`` holds each word of the training texts with its occurrences ``n``.
+    """
 
     def __init__(self, counted: DataFrame, score_words: Callable[[DataFrame], DataFrame], width: int):
         self.score_words = score_words
         self.width = width
         least = FREQUENT * (counted.agg(F.sum("n")).first()[0] or 0)
-        frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("word")
+        frequent = counted.filter(F.col("n") >= least).select("word")
         scored = score_words(frequent).select("word", "scores").toArrow()
         self.places = {word: at for at, word in enumerate(scored["word"].to_pylist())}
         rows = scored["scores"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -70,26 +81,30 @@ class WordScorer:
                     words = _LETTERS.findall((text.as_py() or "").lower())
                     at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
                     missing = np.flatnonzero(at < 0).tolist()
-                    others.append([words[i] for i in missing if any(map(str.isalpha, words[i]))])
+                    rest = Counter(words[i] for i in missing if any(map(str.isalpha, words[i])))
+                    others.append(list(rest.items()))
                     totals.append(rows[at].sum(axis=0))
-                    sizes.append(len(words) - len(missing) + len(others[-1]))
+                    sizes.append(len(words) - len(missing) + rest.total())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("_text"), pa.array(totals, pa.list_(pa.int64())),
-                        pa.array(sizes, pa.int64()), pa.array(others, pa.list_(pa.string())),
+                        pa.array(sizes, pa.int64()), pa.array(others, pa.map_(pa.string(), pa.int64())),
                     ],
                     ["_text", "_totals", "_words", "others"],
                 )
 
         texts = docs.select(digest.alias("_text"), F.col(text_col).alias("text"))
-        parts = texts.mapInArrow(look_up, "_text binary, _totals array<bigint>, _words bigint, others array<string>")
-        parts = staged(parts, "frequent-words")
-        others = parts.select("_text", F.explode("others").alias("word"))
+        parts = texts.mapInArrow(look_up, "_text binary, _totals array<bigint>, _words bigint, others map<string,bigint>")
+        # the table fixes the short numbers that stand for the texts while their words are away
+        parts = staged(parts.withColumn("_row", F.monotonically_increasing_id()), "frequent-words")
+        others = parts.select("_row", F.explode("others").alias("word", "times")).repartition("word")
         scored = self.score_words(others.select("word").distinct())
-        others = others.join(scored, "word").select("_text", F.col("scores").alias("_totals"), F.lit(0).alias("_words"))
-        sums = F.array(*[F.sum(F.get("_totals", F.lit(i))) for i in range(self.width)])
+        others = others.join(scored, "word").groupBy("_row").agg(summed("scores", self.width, F.col("times")).alias("_others"))
+        both = F.zip_with("_totals", "_others", lambda a, b: a + b)
         totals = (
-            parts.select("_text", "_totals", "_words").unionByName(others)
-            .groupBy("_text").agg(sums.alias("_totals"), F.sum("_words").alias("_words"))
+            parts.select("_row", "_text", "_totals", "_words").join(others, "_row", "left")
+            .select("_text", "_words", F.coalesce(both, "_totals").alias("_totals"))
+            .groupBy("_text").agg(summed("_totals", self.width).alias("_totals"), F.sum("_words").alias("_words"))
         )
-        return docs.join(staged(totals, "text-scores"), digest == F.col("_text"), "left").drop("_text")
+        docs = docs.withColumn("_digest", digest)
+        return docs.join(staged(totals, "text-scores"), F.col("_digest") == F.col("_text"), "left").drop("_text", "_digest")

@@ -21,7 +21,7 @@ def corpus(seed, n):
 
 def test_held_out_documents_and_unseen_words(spark):
     texts, langs = corpus(1, 200)
-    odd = [(900, None, "aa", None, 0), (901, "lumo", None, None, 0), (902, "", "bb", None, 0)]
+    odd = [(900, None, "aa", None, 0), (901, "lumo", None, None, 0), (902, "", "bb", None, 0), (903, "12 --", "cc", None, 0)]
     model = learn_languages(frame(spark, rows_of(texts, langs) + odd))
     assert model.languages == ["aa", "bb"]
     fresh, truth = corpus(2, 100)
