@@ -23,9 +23,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: null ones and those without a letter."""
+    """Write the language that each text is in to ``lang``; drop null texts and those without a letter.
+
+    If no document names its language there is nothing to learn from, and ``lang`` stays null.
+    """
+    docs = docs.select(*COLUMNS)
     model = learn_languages(docs)
-    return identify_languages(docs.select(*COLUMNS), model).filter(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
