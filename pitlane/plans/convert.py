@@ -3,7 +3,7 @@
 A lap file is ``raw/lapData/{year}/{circuit}/{team}/{driver}/*.csv`` and a pit file
 ``raw/pitData/{year}/{circuit}/*.json`` (bare or ``key=value`` directory names). Lap rows get
 ``lapTimeInSeconds`` by the strict duration rule. The formatted lap table is partitioned down to
-the driver and the pit table by race, and both are written with dynamic partition overwrite, so
+the driver and the pit table by race, and both are replaced partition by partition, so
 converting one file replaces exactly its own partition and leaves every other file untouched. A file
 that no longer gives any row has its partition emptied.
 """
