@@ -5,6 +5,8 @@ import os
 from pyspark.sql.types import StructType
 
 from pitlane.sources.folders import read_folders, write_folders
+from pitlane.sources.lake import FEED_LAP_SCHEMA, LAP_KEY_SCHEMA, read_landed_laps
+from pitlane.sources.sinks import write_lap_csv
 
 KEYS = ["year", "team"]
 COLUMNS = "year int, team string, n double"
@@ -31,3 +33,24 @@ def test_files_of_another_writer_are_left_to_it(spark, tmp_root):
     before = listing()
     assert not write_folders(rows, tmp_root, KEYS, "parquet")
     assert listing() == before
+
+
+def test_folders_are_listed_in_few_tasks(spark, tmp_root):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for n in range(most + 40):
+        os.makedirs(f"{tmp_root}/year=2022/team={n}")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(tmp_root, "listing")
+    read_folders(spark, tmp_root, StructType.fromDDL(COLUMNS), KEYS)
+    spark.sparkContext.setJobGroup("", "")
+    stages = [s for job in tracker.getJobIdsForGroup(tmp_root) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert spark.conf.get(setting) == before
+
+
+def test_landed_laps_keep_text_longer_than_the_read_buffer(spark, tmp_root):
+    schema = StructType([*LAP_KEY_SCHEMA, FEED_LAP_SCHEMA["LapNumber"], FEED_LAP_SCHEMA["Compound"]])
+    laps = [(2022, "harbour", "red", "ada", 1.0, 'a "b",\n' * 5000), (2022, "harbour", "red", "ada", 2.0, "SOFT")]
+    write_lap_csv(spark.createDataFrame(laps, schema), tmp_root)
+    assert _rows(read_landed_laps(spark, tmp_root, StructType(schema.fields[-2:]))) == sorted(laps, key=str)
