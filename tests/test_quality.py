@@ -1,6 +1,7 @@
 """Quarantine reasons and payload flags on hand-made rows (made up for the tests)."""
 
 import datetime as dt
+import os
 
 from pitlane.operators import ingest, quality
 
@@ -114,3 +115,18 @@ def test_quarantine_tables_split_the_feed(spark, tmp_root):
     assert clean.count() == 2 and bad.count() == 2
     assert sorted(r.reason for r in bad.collect()) == ["bad_lap_time", "duplicate"]
     assert sorted(clean.columns) == sorted(feed.columns)
+
+
+def test_quarantine_writes_no_checkpoint(spark, tmp_root):
+    feed = spark.createDataFrame(
+        [(2024, 1, "Race", "7", n, t, 1.0) for n, t in [(1.0, "0 days 00:01:30.000000"), (2.0, "junk"), (1.0, "0 days 00:01:30.000000")]],
+        "year int, race_round int, session string, DriverNumber string, LapNumber double, LapTime string, Stint double",
+    )
+    calendar = spark.createDataFrame([(2024, 1)], "year int, race_round int")
+    roster = spark.createDataFrame([(2024, 1, "7")], "year int, race_round int, DriverNumber string")
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = sorted(os.listdir(checkpoints))
+    quality.write_quarantine(feed, roster, calendar, f"{tmp_root}/clean", f"{tmp_root}/bad")
+    assert sorted(os.listdir(checkpoints)) == before
+    assert spark.read.parquet(f"{tmp_root}/clean").count() == 1
+    assert sorted(r.reason for r in quality.read_quarantine(spark, f"{tmp_root}/bad").collect()) == ["bad_lap_time", "duplicate"]
