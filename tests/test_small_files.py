@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql.types import StructType
 
+from pitlane.plans import refresh
 from pitlane.sources import lake, sinks
 from pitlane.sources.small_files import DEALT_FOLDERS, list_files
 
@@ -35,3 +36,16 @@ def test_landed_laps_come_back_as_they_were(spark, tmp_root):
             for i, (k, t) in enumerate(zip(keys, texts))]
     sinks.write_lap_csv(spark.createDataFrame(rows, SCHEMA), tmp_root, fresh=True)
     assert sorted(map(tuple, lake.read_landed_laps(spark, tmp_root).collect()), key=str) == sorted(rows, key=str)
+
+
+def _jobs_to_open(spark, group, read):
+    spark.sparkContext.setJobGroup(group, "opening a table")
+    read()
+    spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_the_driver_gets_no_list_of_races(spark, tmp_root):
+    for race in range(40):
+        os.makedirs(f"{tmp_root}/usage/stints/year=2022/circuit={race}")
+    assert _jobs_to_open(spark, tmp_root, lambda: refresh.read_usage_stints(spark, refresh.usage_stints_path(tmp_root))) == 0
