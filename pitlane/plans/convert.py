@@ -25,7 +25,6 @@ from pitlane.sources.lake import (
     lap_rows_with_dimensions,
     pit_rows_with_dimensions,
     read_formatted_laps,
-    read_formatted_pits,
     read_lap_csv,
     read_pit_json,
 )
@@ -85,13 +84,12 @@ def _convert(spark: SparkSession, root: str, lap_rows: DataFrame, pit_rows: Data
     write_formatted_laps(laps, root)
     write_formatted_pits(pits, root)
     path, formatted = F.col("path"), f"{root.rstrip('/')}/formatted"
-    for kind, rows, held, partitions, schema, data in (
-        (is_lap_path(path), laps, read_formatted_laps(spark, root), LAP_PARTITIONS, FORMATTED_LAP_SCHEMA, "lapData"),
-        (is_pit_path(path), pits, read_formatted_pits(spark, root), RACE_PARTITIONS, FORMATTED_PIT_SCHEMA, "pitData"),
+    for kind, rows, partitions, schema, data in (
+        (is_lap_path(path), laps, LAP_PARTITIONS, FORMATTED_LAP_SCHEMA, "lapData"),
+        (is_pit_path(path), pits, RACE_PARTITIONS, FORMATTED_PIT_SCHEMA, "pitData"),
     ):
         converted = files.where(kind).select(*lake_dimensions(path)).select(*partitions)
-        emptied = held.select(*partitions).intersect(converted).subtract(rows.select(*partitions))
-        clear_partitions(spark, f"{formatted}/{data}", emptied, schema)
+        clear_partitions(spark, f"{formatted}/{data}", converted.subtract(rows.select(*partitions)), schema)
     return Conversion(spark, root, laps, pits)
 
 

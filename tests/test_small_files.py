@@ -49,3 +49,9 @@ def test_the_driver_gets_no_list_of_races(spark, tmp_root):
     for race in range(40):
         os.makedirs(f"{tmp_root}/usage/stints/year=2022/circuit={race}")
     assert _jobs_to_open(spark, tmp_root, lambda: refresh.read_usage_stints(spark, refresh.usage_stints_path(tmp_root))) == 0
+
+
+def test_the_driver_gets_no_list_of_formatted_laps(spark, tmp_root):
+    for race in range(40):
+        os.makedirs(f"{tmp_root}/formatted/lapData/year=2022/circuit={race}")
+    assert _jobs_to_open(spark, tmp_root, lambda: lake.read_formatted_laps(spark, tmp_root)) == 0
