@@ -55,3 +55,11 @@ def test_the_driver_gets_no_list_of_formatted_laps(spark, tmp_root):
     for race in range(40):
         os.makedirs(f"{tmp_root}/formatted/lapData/year=2022/circuit={race}")
     assert _jobs_to_open(spark, tmp_root, lambda: lake.read_formatted_laps(spark, tmp_root)) == 0
+
+
+def test_the_driver_gets_no_list_for_a_manifest(spark, tmp_root):
+    for race in range(40):
+        os.makedirs(f"{tmp_root}/formatted/pitData/year=2022/circuit={race}")
+    written = spark.createDataFrame([(2022, "1")], "year int, circuit string")
+    opened = lambda: sinks.write_manifest(spark, tmp_root, "formatted", "pitData", written, sinks.RACE_PARTITIONS)
+    assert _jobs_to_open(spark, tmp_root, opened) == 0
