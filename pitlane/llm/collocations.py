@@ -3,8 +3,10 @@
 Texts are cut at punctuation into pieces and these into words. The pieces form a graph per language: a node
 is three words in a row, an edge leads to the node that drops the first of them and adds the next word, and
 weighs as much as its four words occur. Only edges are counted over the texts, and, where a piece ends, its
-last three, two and one words. Every shorter sequence follows from these: it occurs as often as edges leave
-the nodes that start with it, plus the pieces that end within it. A node left by one edge only lies on an
+last three, two and one words. A piece is also taken to end for a sequence between two words that are too rare
+as a pair to be part of a phrase, so most of what occurs once is never passed on; a first pass over the texts
+tells these pairs. Every shorter sequence follows from what is counted: it occurs as often as edges leave
+the nodes that start with it, plus the sequences that end with it. A node left by one edge only lies on an
 unbranched path and is kept together with that edge.
 
 Null texts are empty, and documents without a language form the language ``und``. Repeated rows count again.
@@ -12,11 +14,11 @@ Null texts are empty, and documents without a language form the language ``und``
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,55 +34,147 @@ INSIDE_PERCENT = 80
 TOP = 2000
 
 #: Word sequences that a task counts before it passes them on.
-HELD = 400_000
+HELD = 1_000_000
 #: Sequences that start with a very common pair are dealt to several tasks. Such pairs are told from so many
 #: documents; which ones they are changes no result.
 SAMPLE_DOCUMENTS, COMMON_SHARE = 4_000, 0.0005
 
-_PIECE = re.compile(r"[^.,;:!?\n-\r]+")
-_WORD = re.compile(r"[^ \t]+")
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: A first pass counts words and pairs under numbers of so many bits, dealt to the tasks in so many parts.
+NUMBER_BITS, NUMBER_PARTS = 27, 128
+#: Numbers that a task counts before it passes them on, and characters that it takes at a time.
+HELD_NUMBERS, BLOCK = 8_000_000, 1 << 18
+
+# A-Z in lower case, and a comma for all that ends a piece.
+_FOLDED = bytes(b + 32 if 65 <= b <= 90 else 44 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_WEIGHTS = np.cumprod(np.full(64, _MIX))
 
 #: Sequences of one language, part and number of occurrences, one per line.
 PACKED = "lang string, part long, common boolean, n long, sequences string"
 
 
-def pieces(text: str | None) -> Iterator[list[str]]:
-    """The words of each piece, A-Z in lower case."""
-    for piece in _PIECE.findall((text or "").encode().translate(_LOWER).decode()):
-        words = _WORD.findall(piece)
-        if words:
-            yield words
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray]]:
+    """Words of (lang, text) rows, a blank after each and a comma as a word where a piece ends, and where they start."""
+    held, sizes = defaultdict(list), Counter()
+
+    def block(lang: str) -> Iterator[tuple[str, bytes, np.ndarray]]:
+        del sizes[lang]
+        words = "\n".join([*held.pop(lang), ""]).encode().translate(_FOLDED).replace(b",", b" , ").split()
+        text = b" ".join([*words, b""])
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+        yield lang, text, np.concatenate([[0], ends[:-1] + 1])
+
+    for batch in batches:
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            held[lang].append(text or "")
+            sizes[lang] += len(held[lang][-1])
+            if sizes[lang] > BLOCK:
+                yield from block(lang)
+    for lang in list(held):
+        yield from block(lang)
+
+
+def numbers(lang: str, text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of a block's words and of the pairs they start, and which of both lie within a piece.
+
+    The same word or pair always has the same number; different ones may share theirs.
+    """
+
+    def number(mixed: np.ndarray) -> np.ndarray:
+        return ((mixed ^ (mixed >> np.uint64(32))) * _MIX >> np.uint64(64 - NUMBER_BITS)).astype(np.uint32)
+
+    letters = np.frombuffer(text, np.uint8)
+    place = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+    words = np.add.reduceat(letters * _WEIGHTS[place & 63], starts) + np.uint64(crc32(lang.encode()))
+    is_word = letters[starts] != 44
+    return number(words), number(words[:-1] * _MIX + words[1:]), is_word, is_word[:-1] & is_word[1:]
+
 
+def frequent_numbers(texts: DataFrame, min_count: int) -> np.ndarray:
+    """One bit for each number: whether the words and pairs that share it occur ``min_count`` times together.
 
-def edge_counter(parts: int, common: frozenset[tuple[str, str]] = frozenset()) -> Callable:
-    """Counts the edges and piece ends of (lang, text) rows, as far as a task has seen them.
+    So every word and pair that occurs as often by itself is among them. The size is the same for any number of texts.
+    """
+    least, width = min(min_count, 255), (1 << NUMBER_BITS) // NUMBER_PARTS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            cuts = np.searchsorted(found, np.arange(1, NUMBER_PARTS) * width)
+            at = [a.tobytes() for a in np.split(found % width, cuts)]
+            n = [a.tobytes() for a in np.split(np.minimum(n, least).astype(np.uint8), cuts)]
+            return pa.record_batch([pa.array(range(NUMBER_PARTS), pa.int64()), pa.array(at), pa.array(n)], ["part", "at", "n"])
+
+        held = []
+        for block in blocks(batches):
+            words, pairs, is_word, is_pair = numbers(*block)
+            held += [words[is_word], pairs[is_pair]]
+            if sum(map(len, held)) > HELD_NUMBERS:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for part, at, n in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            total, at = sums.setdefault(part, np.zeros(width, np.uint8)), np.frombuffer(at, np.uint32)
+            total[at] = np.minimum(total[at] + np.frombuffer(n, np.uint8).astype(np.uint16), least)
+        for part, total in sums.items():
+            yield pa.record_batch([pa.array([part]), pa.array([np.packbits(total >= least).tobytes()])], ["part", "bits"])
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = texts.mapInArrow(count, "part long, at binary, n binary").repartition(min(tasks, NUMBER_PARTS), "part")
+    bits = np.zeros((NUMBER_PARTS, width // 8), np.uint8)
+    for row in counted.mapInArrow(add, "part long, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
 
-    Sequences with the same first two words (of common pairs: three) get the same one of ``parts`` numbers.
+
+def edge_counter(parts: int, frequent: np.ndarray, common: frozenset[tuple[str, str]] = frozenset()) -> Callable:
+    """Counts the edges and shorter ends of (lang, text) rows, as far as a task has seen them.
+
+    Sequences with the same first two words (of common pairs: three) get the same one of ``parts`` numbers. Words too
+    rare for any phrase are counted together, as an empty sequence.
     """
 
+    def often(n: np.ndarray) -> np.ndarray:
+        return (frequent[n >> 3] & (128 >> (n & 7))) > 0
+
     def packed(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, counter in counts.items():
             rows = defaultdict(list)
-            for words, n in counter.items():
-                dealt = (lang, " ".join(words[:2])) in common
-                start = " ".join(words[: 3 if dealt else 2])
-                rows[crc32(start.encode()) % parts, dealt, n].append(" ".join(words))
-            columns = [*zip(*rows), ["\n".join(sorted(sequences)) for sequences in rows.values()]]
+            dealt_here = {head.encode() for of, head in common if of == lang}
+            for sequence, n in counter.items():
+                end = sequence.find(b" ", sequence.find(b" ") + 1)
+                start = sequence if end < 0 else sequence[:end]
+                dealt = start in dealt_here
+                if dealt and end > 0:
+                    start = b" ".join(sequence.split(b" ", 3)[:3])
+                rows[crc32(start) % parts, dealt, n].append(sequence)
+            columns = [*zip(*rows), [b"\n".join(sorted(sequences)).decode() for sequences in rows.values()]]
             table = pa.table([[lang] * len(rows), *map(list, columns)], names=["lang", "part", "common", "n", "sequences"])
             yield from table.to_batches(max_chunksize=1000)
         counts.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
-        for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for words in pieces(text):
-                    counter = counts.setdefault(lang, Counter())
-                    counter.update(zip(words, words[1:], words[2:], words[3:]))
-                    counter.update(tuple(words[i:]) for i in range(max(0, len(words) - 3), len(words)))
-                if sum(map(len, counts.values())) > HELD:
-                    yield from packed(counts)
+        for lang, text, starts in blocks(batches):
+            words, pairs, is_word, is_pair = numbers(lang, text, starts)
+            # whether each word and the next may be part of a phrase
+            goes_on = np.zeros(len(starts) + 2, bool)
+            goes_on[: len(pairs)] = is_pair & often(pairs)
+            two = goes_on[:-2]
+            three = two & goes_on[1:-1]
+            four = three & goes_on[2:]
+            counter, ends = counts.setdefault(lang, Counter()), np.append(starts[1:], len(text)) - 1
+            alone, known = is_word & ~two, often(words)
+            for length, chosen in (1, alone & known), (2, two & ~three), (3, three & ~four), (4, four):
+                at = np.flatnonzero(chosen)
+                counter.update([text[i:j] for i, j in zip(starts[at].tolist(), ends[at + length - 1].tolist())])
+            counter[b""] += int((alone & ~known).sum())
+            if sum(map(len, counts.values())) > HELD:
+                yield from packed(counts)
         yield from packed(counts)
 
     return count
@@ -96,20 +190,25 @@ def unpacked(edges: DataFrame) -> DataFrame:
     )
 
 
-def common_pairs(texts: DataFrame) -> frozenset[tuple[str, str]]:
+def common_pairs(texts: DataFrame, frequent: np.ndarray) -> frozenset[tuple[str, str]]:
     """(lang, head) of the pairs that start a large share of the sequences; at most 1 / COMMON_SHARE."""
     total = texts.count()
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / total), seed=7) if total else texts
-    counted = unpacked(sample.mapInArrow(edge_counter(1), PACKED)).groupBy("lang", "head").agg(F.sum("n").alias("n"))
+    counted = unpacked(sample.mapInArrow(edge_counter(1, frequent), PACKED)).groupBy("lang", "head").agg(F.sum("n").alias("n"))
     counted = staged(counted, "sample-pairs")
     least = COMMON_SHARE * (counted.agg(F.sum("n")).first()[0] or 0)
     return frozenset((r["lang"], r["head"]) for r in counted.filter(F.col("n") >= least).collect())
 
 
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """(lang, phrase, n_words, n): every single word, and the sequences of two to four words found often enough."""
+    """(lang, phrase, n_words, n): single words, and the sequences of two to four words found often enough.
+
+    Words that are too rare for any phrase are counted together, as an empty phrase of one word.
+    """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = texts.mapInArrow(edge_counter(8 * tasks, common_pairs(texts)), PACKED).repartition(tasks, "part")
+    frequent = frequent_numbers(texts, min_count)
+    counter = edge_counter(8 * tasks, frequent, common_pairs(texts, frequent))
+    edges = texts.mapInArrow(counter, PACKED).repartition(tasks, "part")
     start = ["part", "head", "lang", "common"]
     edges = unpacked(edges).groupBy(*start, "third", "fourth").agg(F.sum("n").alias("n"))
 

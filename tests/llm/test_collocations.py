@@ -58,3 +58,13 @@ def test_against_counts_of_all_sequences(spark, monkeypatch, common_share):
 
 def test_no_documents(spark):
     assert c.collocations(frame(spark, [])).collect() == []
+
+
+def test_sequences_too_rare_for_a_phrase_are_not_passed_on(spark):
+    texts = [f"one{i} two{i} new york city hall three{i} four{i}, york five{i}" for i in range(40)]
+    docs = frame(spark, rows_of(texts, langs=["en"] * 40)).select("lang", "text")
+    counted = docs.mapInArrow(c.edge_counter(4, c.frequent_numbers(docs, 30)), c.PACKED).collect()
+    found = Counter()
+    for row in counted:
+        found.update({sequence: row["n"] for sequence in row["sequences"].split("\n")})
+    assert set(found) == {"", "new york city hall", "york city hall", "city hall", "hall", "york"}
